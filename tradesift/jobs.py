@@ -127,6 +127,13 @@ def gated_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.gated_expiry(store, messages, classified, RUN_DATE).current
 
 
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily entry point over the inbox and the published tables; one report row per step."""
+    listing, lines, _ = _inbox_tables(spark, tables_dir)
+    store = store_for(spark, tables_dir, "daily_run")
+    return build.daily_run(store, listing, lines, _messages(spark, tables_dir), RUN_TIME, RUN_DATE)
+
+
 def archive_old_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.archive_rejections(store_for(spark, tables_dir, "archive_old_rejections"), ARCHIVE_CUTOFF)
 
@@ -137,6 +144,12 @@ def cluster_current_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.cluster_by_trade(store, build.CURRENT_TABLE, partitions)
 
 
+def active_notional_after_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active notional per currency of a fresh build of the whole message history."""
+    fresh = marts.valid_trades(_messages(spark, tables_dir), RUN_TIME, RUN_DATE)
+    return reports.active_notional_by_currency(fresh)
+
+
 # --- checks -------------------------------------------------------------------
 
 

@@ -145,3 +145,43 @@ def cluster_by_trade(store: TableStore, table: str, partitions: int) -> DataFram
 
 def staged_columns(df: DataFrame) -> DataFrame:
     return df.select(*MESSAGE_COLUMNS)
+
+
+# --- the daily run ------------------------------------------------------------
+
+REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
+
+
+def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, history: DataFrame, now, as_of) -> DataFrame:
+    """Load, stage, build, check and sweep; one report row per step.
+
+    Steps follow the scheduled order.  A quarantine is reported and the other
+    files still load.  Strict staging stops the run before the build when a
+    loaded value does not convert, as a cast failure would.  The checks run
+    after publication and gate the expiry sweep.  Callers that must fail
+    loudly raise when any step's status is FAIL.
+    """
+    from tradesift.functions.staging import stage, uncastable_values
+    from tradesift.plans import ingest
+
+    spark = store.spark
+    steps = []
+    loaded = ingest.load_inbox(store, listing, lines, now)
+    n_files = loaded.report.count()
+    steps.append(("load", "FAIL" if loaded.quarantined else "PASS", n_files, ", ".join(loaded.quarantined)))
+    new_raw = loaded.raw if loaded.raw is not None else spark.createDataFrame([], ingest.RAW_SCHEMA)
+    bad = uncastable_values(new_raw)
+    n_bad = bad.count()
+    if n_bad:
+        fields = sorted({r.field for r in bad.select("field").distinct().collect()})
+        steps.append(("stage", "FAIL", n_bad, "values do not convert in: " + ", ".join(fields)))
+        return spark.createDataFrame(steps, REPORT_SCHEMA)
+    staged = stage(new_raw, strict=True)
+    steps.append(("stage", "PASS", staged.count(), ""))
+    all_messages = history.select(*MESSAGE_COLUMNS).unionByName(staged.select(*MESSAGE_COLUMNS))
+    result = build_marts(store, all_messages, now, as_of)
+    steps.append(("build", "PASS", result.current.count(), f"{result.appended.count()} audit rows appended"))
+    gate = gated_expiry(store, all_messages, result.classified, as_of)
+    steps.append(("checks", "FAIL" if gate.failed else "PASS", len(gate.failed), ", ".join(gate.failed)))
+    steps.append(("expire", "SKIPPED" if gate.failed else "PASS", gate.current.count(), ""))
+    return spark.createDataFrame(steps, REPORT_SCHEMA)

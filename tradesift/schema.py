@@ -92,3 +92,19 @@ BAD = "BAD"
 
 # Files a load run picks up from the inbox (exact, case-sensitive suffix).
 INBOX_SUFFIX = ".jsonl"
+
+
+def _fact_fields() -> list[T.StructField]:
+    return [
+        T.StructField("booking_status", f.dataType) if f.name == "status" else f for f in MESSAGE_SCHEMA.fields
+    ]
+
+
+VALID_SCHEMA = T.StructType(
+    _fact_fields()
+    + [T.StructField("trade_status", T.StringType()), T.StructField("processed_at", T.TimestampNTZType())]
+)
+AUDIT_SCHEMA = T.StructType(
+    _fact_fields()
+    + [T.StructField("rejection_reason", T.StringType()), T.StructField("rejected_at", T.TimestampNTZType())]
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,16 +33,23 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for tables this package writes.
 
     ``spark.tradesift.warehouse`` if set, else a folder under the session's
-    ``spark.checkpoint.dir``.  Machine-local temporary folders are never used.
+    ``spark.checkpoint.dir``.  Only a ``local[...]`` session without either
+    setting gets a scratch folder of its own; a cluster session must name one.
     """
     root = spark.conf.get(WAREHOUSE_KEY, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
-        raise RuntimeError(
-            f"set {WAREHOUSE_KEY} or spark.checkpoint.dir to a shared folder before running jobs that write tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {WAREHOUSE_KEY} or spark.checkpoint.dir to a shared folder before running jobs that write tables"
+            )
+        # A single-machine session has no shared file system to name; its own
+        # scratch folder is the shared folder, and the session keeps using it.
+        ckpt = tempfile.mkdtemp(prefix="tradesift-")
+        spark.conf.set("spark.checkpoint.dir", ckpt)
+        spark.sparkContext.setCheckpointDir(ckpt + "/rdd")
     return ckpt.rstrip("/") + "/tradesift"
 
 

@@ -35,6 +35,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("batch", T.StringType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -93,15 +94,19 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self.batch_path(table, batch))
         return PendingBatch(table, kind, batch)
 
-    def commit(self, *pending: PendingBatch) -> str:
-        """Make the given batches visible together, with one commit record."""
+    def commit(self, *pending: PendingBatch, tag: str | None = None) -> str:
+        """Make the given batches visible together, with one commit record.
+
+        ``tag`` names the unit of work (for example a stream's batch id) so a
+        replayed unit can see that it already committed.
+        """
         if not pending:
             return ""
         log = self._log()
         seq = (max((r.seq for r in log), default=0) or 0) + 1
         commit_id = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(commit_id, seq, p.table, p.kind, p.batch, now) for p in pending]
+        rows = [(commit_id, seq, p.table, p.kind, p.batch, now, tag) for p in pending]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return commit_id
 
@@ -156,6 +161,9 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def has_tag(self, tag: str) -> bool:
+        return any(r.tag == tag for r in self._log())
+
     def has_commits(self, table: str) -> bool:
         return bool(self._entries(table))
 
