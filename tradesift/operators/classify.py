@@ -86,6 +86,8 @@ def _currency_rule(currencies: list[str] | None, supported_col: str | None) -> C
     cur = F.col("currency")
     if supported_col is not None:
         return cur.isNotNull() & F.col(supported_col).isNull()
+    if currencies is None:
+        currencies = DEFAULT_CURRENCIES
     if not currencies:
         return cur.isNotNull()
     return ~cur.isin(list(currencies))

@@ -122,13 +122,16 @@ def timeline(messages: DataFrame, builds: DataFrame, currencies=None) -> DataFra
         "copies",
         rule_disposition(currencies).alias("rule"),
         "v",
-        F.greatest(F.col("v"), s_raw).alias("s"),
-        F.greatest(F.col("v"), l_raw).alias("l"),
+        F.when(s_raw.isNotNull(), F.greatest(F.col("v"), s_raw)).alias("s"),
+        F.when(l_raw.isNotNull(), F.greatest(F.col("v"), l_raw)).alias("l"),
     )
 
 
 def _end(s: str, l: str) -> Column:
-    """First build after the message's own-rule phase: min(s, l), NULL meaning never."""
+    """First build after the message's own-rule phase: min(s, l), NULL meaning never.
+
+    ``least`` skips NULLs, which here is exactly "the earlier of the changes that happen".
+    """
     return F.least(F.col(s), F.col(l))
 
 
@@ -142,7 +145,8 @@ def daily_state_history(messages: DataFrame, first_day, last_day) -> DataFrame:
     rejected_rule = F.col("rule").startswith(REJECTION_PREFIX)
     # First build whose run date is after the maturity date (expired from then on).
     mat_idx = F.datediff(F.date_add("maturity_date", 1), date_literal(first_day))
-    act_end = F.least(e, F.greatest(F.col("v"), mat_idx))
+    exp_start = F.when(mat_idx.isNotNull(), F.greatest(F.col("v"), mat_idx))
+    act_end = F.least(e, exp_start)
     c = F.col("copies")
     zero = F.lit(0).cast("long")
     one = F.lit(1).cast("long")
@@ -159,11 +163,11 @@ def daily_state_history(messages: DataFrame, first_day, last_day) -> DataFrame:
         F.when(valid_phase, ev(F.col("v"), valid=one)),
         F.when(valid_phase & e.isNotNull(), ev(e, valid=-one)),
         # active from v until expiry or the end of the valid phase
-        F.when(valid_phase & (F.col("maturity_date").isNull() | (F.col("v") < act_end) | act_end.isNull()), ev(F.col("v"), active=one)),
+        F.when(valid_phase & (act_end.isNull() | (F.col("v") < act_end)), ev(F.col("v"), active=one)),
         F.when(valid_phase & act_end.isNotNull() & (F.col("v") < act_end), ev(act_end, active=-one)),
         # expired from max(v, maturity + 1) until the end of the valid phase
-        F.when(valid_phase & mat_idx.isNotNull() & (F.coalesce(e, F.lit(1 << 30)) > F.greatest(F.col("v"), mat_idx)), ev(F.greatest(F.col("v"), mat_idx), expired=one)),
-        F.when(valid_phase & mat_idx.isNotNull() & e.isNotNull() & (e > F.greatest(F.col("v"), mat_idx)), ev(e, expired=-one)),
+        F.when(valid_phase & exp_start.isNotNull() & (e.isNull() | (exp_start < e)), ev(exp_start, expired=one)),
+        F.when(valid_phase & exp_start.isNotNull() & e.isNotNull() & (exp_start < e), ev(e, expired=-one)),
         # first copy superseded between s and l
         F.when(F.col("s").isNotNull() & (F.col("l").isNull() | (F.col("s") < F.col("l"))), ev(F.col("s"), superseded=one)),
         F.when(F.col("s").isNotNull() & F.col("l").isNotNull() & (F.col("s") < F.col("l")), ev(F.col("l"), superseded=-one)),
