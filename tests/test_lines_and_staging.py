@@ -130,3 +130,11 @@ def test_inbox_files_read_from_disk(spark, tmp_path):
     a = sorted((r.line_no, r.line_text) for r in lines.where(F.col("file_name") == "trades_a.jsonl").collect())
     b = sorted((r.line_no, r.line_text) for r in lines.where(F.col("file_name") == "trades_b.jsonl.gz").collect())
     assert a == b and len(a) == 3
+
+
+def test_expand_copies_spreads_chunks_and_keeps_every_copy(spark):
+    from tradesift.operators.classify import expand_copies
+
+    df = spark.createDataFrame([("a", 5), ("b", 1), ("c", 7)], "k string, n long")
+    got = sorted((r.k, r._copy) for r in expand_copies(df, "n", chunk=3).collect())
+    assert got == [("a", i) for i in range(1, 6)] + [("b", 1)] + [("c", i) for i in range(1, 8)]

@@ -166,28 +166,18 @@ def weighted_dispositions(classified: DataFrame, keep: list[str] | None = None)
 def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times, adding a 1-based ``index_col``.
 
-    Rows repeated more than ``chunk`` times are first cut into chunks that a
-    hash exchange spreads over tasks, so one huge copy group never lands in a
-    single task.
+    Each row is first cut into chunks of at most ``chunk`` copies, and a hash
+    exchange on (row, chunk) spreads the chunks over tasks before they are
+    expanded, so one huge copy group never lands in a single task.  The
+    exchange is one pass over the (pre-expansion) rows.
     """
-    n = F.col(count_col)
-    small = df.where(n <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))))
-    big = (
-        df.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
-        .repartition(F.xxhash64(*df.columns, "_chunk"))
-        .withColumn(
-            index_col,
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * chunk + 1,
-                    F.least((F.col("_chunk") + 1) * chunk, n.cast("long")),
-                )
-            ),
-        )
-        .drop("_chunk")
-    )
-    return small.unionByName(big)
+    n = F.col(count_col).cast("long")
+    last_chunk = F.floor((n - 1) / F.lit(chunk)).cast("long")
+    chunked = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    spread = chunked.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    first = F.col("_chunk") * chunk + 1
+    last = F.least((F.col("_chunk") + 1) * chunk, n)
+    return spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_chunk")
 
 
 def classify(
