@@ -305,7 +305,9 @@ def load_named_file(spark: SparkSession, tables_dir: str, file_name: str | None
         file_name = gz or listing.agg(F.min("file_name")).first()[0]
     store = store_for(spark, tables_dir, "load_named_file")
     result = ingest.load_named_file(store, lines, file_name, RUN_TIME)
-    return result.raw if result.raw is not None else spark.createDataFrame([], ingest.RAW_SCHEMA)
+    if result.quarantined:
+        return ingest.failed_load(spark, result.quarantined)
+    return result.raw
 
 
 def stage_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

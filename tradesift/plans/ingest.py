@@ -102,3 +102,14 @@ def load_named_file(store: TableStore, lines: DataFrame, file_name: str, now) ->
     raw = store.write_batch(RAW_TABLE, rows)
     store.commit(raw, man)
     return LoadResult(store.read_batch(man), store.read_batch(raw), [])
+
+
+def failed_load(spark, files: list[str]) -> DataFrame:
+    """Raw-table shaped result that fails when read, naming the quarantined files."""
+    message = "quarantined files: " + ", ".join(files)
+    return spark.range(1).select(
+        F.raise_error(F.lit(message)).cast("variant").alias("raw_payload"),
+        F.lit(None).cast("string").alias("source_file_name"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(None).cast("long").alias("line_no"),
+    )
