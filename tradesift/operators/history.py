@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tradesift.operators.classify import expand_copies, message_groups, recency_key, rule_disposition
 from tradesift.operators.joins import join_null_safe
 from tradesift.operators.marts import date_literal
+from tradesift.session import materialize
 from tradesift.schema import (
     AUDIT_COLUMNS,
     LOWER_VERSION,
@@ -109,8 +110,10 @@ def timeline(messages: DataFrame, builds: DataFrame, currencies=None) -> DataFra
     build sees are dropped.
     """
     groups = message_groups(messages)
-    vis = groups.join(first_build_after(groups, builds), "loaded_at").where(F.col("v").isNotNull())
-    vis = vis.withColumn("_key", recency_key())
+    seen_at = first_build_after(messages, builds)
+    vis = groups.join(seen_at, "loaded_at").where(F.col("v").isNotNull())
+    # Three branches read the visible messages: write them once.
+    vis = materialize(vis, "visible_messages").withColumn("_key", recency_key())
     lower_steps = _steps(vis.where(F.col("version").isNotNull()), ["trade_id"], F.col("version"), "_lsteps")
     newer_steps = _steps(vis, ["trade_id", "version"], F.col("_key"), "_ssteps")
     steps = join_null_safe(newer_steps, lower_steps, ["trade_id"], "left")
@@ -224,7 +227,7 @@ def replay_audit_runs(messages: DataFrame, first_day, last_day) -> DataFrame:
     spark = messages.sparkSession
     builds = daily_builds(spark, first_day, last_day)
     n_builds = F.datediff(date_literal(last_day), date_literal(first_day)) + 1
-    t = timeline(messages, builds)
+    t = materialize(timeline(messages, builds), "timeline")
     e = _end("s", "l")
     never = F.lit(1 << 30)
     rejected_rule = F.col("rule").startswith(REJECTION_PREFIX)

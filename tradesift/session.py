@@ -56,3 +56,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    then scan the written copy instead of recomputing its shuffles, and the
+    lineage is cut so a lost executor does not replay the whole history.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
