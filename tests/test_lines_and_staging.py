@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import json
 from decimal import Decimal
@@ -138,3 +139,29 @@ def test_expand_copies_spreads_chunks_and_keeps_every_copy(spark):
     df = spark.createDataFrame([("a", 5), ("b", 1), ("c", 7)], "k string, n long")
     got = sorted((r.k, r._copy) for r in expand_copies(df, "n", chunk=3).collect())
     assert got == [("a", i) for i in range(1, 6)] + [("b", 1)] + [("c", i) for i in range(1, 8)]
+
+
+def test_rank_within_version_splits_large_groups(spark):
+    from tradesift.operators.classify import rank_within_version
+    from tradesift.schema import MESSAGE_SCHEMA
+
+    # Made-up rows: one trade and version with many distinct messages and some repeats.
+    base = dt.datetime(2024, 3, 10, 6)
+    rows = []
+    for i in range(60):
+        ev = None if i % 17 == 0 else base + dt.timedelta(minutes=i % 23)
+        rows.extend([("HOT", 1, None, None, "CP", "BOND", Decimal(i), "USD", None, "NEW", "S", ev, f"f{i % 3}", base)] * (1 + i % 3))
+    rows.append(("COLD", None, None, None, "CP", "BOND", Decimal(1), "USD", None, "NEW", "S", None, "f0", base))
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = rank_within_version(df, partitions=7).collect()
+    hot = [r for r in got if r.trade_id == "HOT"]
+    assert sorted(r.rn_within_version for r in hot) == list(range(1, len(rows)))
+
+    def order(r):
+        return (r.event_timestamp is not None, r.event_timestamp or base, r.source_file_name, r.notional)
+
+    # Ranks follow the recency order: NULL event time first, then newest first.
+    by_rank = sorted(hot, key=lambda r: r.rn_within_version)
+    keys = [order(r) for r in by_rank]
+    expected = sorted(keys, key=lambda k: (k[0], -k[1].timestamp() if k[0] else 0, tuple(-ord(c) for c in k[2]), -k[3]))
+    assert keys == expected

@@ -191,28 +191,43 @@ def classify(
     return rows.select(*MESSAGE_COLUMNS, "disposition")
 
 
-def rank_within_version(messages: DataFrame) -> DataFrame:
+def rank_within_version(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each message with its trade's highest version and its 1-based rank in (trade_id, version).
 
-    Ranks are computed on distinct rows: a running sum of copies over the
-    recency order gives each distinct row the first rank of its block, and the
-    copies are then expanded to consecutive ranks.
+    Ranks are computed on distinct rows without gathering a group into one
+    task: the rows are range-partitioned by (trade_id, version, recency), so a
+    large group is cut into ordered segments on several partitions.  The
+    partition assignment is written once, which fixes it.  A row's rank then
+    has two parts. The first is the copies in earlier segments of its group,
+    a running sum over at most one row per segment. The second is the copies
+    before it in its own segment, a window bounded by one partition. The
+    copies are expanded to consecutive ranks at the end.
     """
-    groups = message_groups(messages)
-    w = Window.partitionBy("trade_id", "version").orderBy(F.desc("_key")).rowsBetween(
-        Window.unboundedPreceding, -1
+    from tradesift.session import materialize
+
+    spark = messages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = message_groups(messages).withColumn("_key", recency_key())
+    ranged = groups.repartitionByRange(
+        n, F.col("trade_id").asc_nulls_first(), F.col("version").asc_nulls_first(), F.col("_key").desc()
+    ).withColumn("_segment", F.spark_partition_id())
+    ranged = materialize(ranged.drop("_key"), "ranked_segments").withColumn("_key", recency_key())
+    segment_totals = ranged.groupBy("trade_id", "version", "_segment").agg(F.sum("copies").alias("_total"))
+    earlier = Window.partitionBy("trade_id", "version").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segment_totals.select(
+        "trade_id", "version", "_segment", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    ranked = (
-        groups.withColumn("_key", recency_key())
-        .withColumn("_before", F.coalesce(F.sum("copies").over(w), F.lit(0)))
-        .drop("_key")
+    before = Window.partitionBy("_segment", "trade_id", "version").orderBy(F.desc("_key")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    within = ranged.withColumn("_before", F.coalesce(F.sum("copies").over(before), F.lit(0))).drop("_key")
+    ranked = join_null_safe(within, offsets, ["trade_id", "version", "_segment"])
     ranked = join_null_safe(ranked, max_versions(groups), ["trade_id"])
-    rows = expand_copies(ranked, "copies")
+    rows = expand_copies(ranked.withColumn("_start", F.col("_offset") + F.col("_before")), "copies")
     return rows.select(
         *MESSAGE_COLUMNS,
         "max_version_for_trade",
-        (F.col("_before") + F.col("_copy")).cast("int").alias("rn_within_version"),
+        (F.col("_start") + F.col("_copy")).cast("int").alias("rn_within_version"),
     )
 
 
