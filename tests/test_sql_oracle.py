@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, on the sf0.01 tables and the odd-rows copy."""
+"""Jobs against the DuckDB SQL that states their result, on the sf0.01 tables and the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ ORDERED = {"rejections_by_reason", "active_notional_by_currency"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.available())
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_its_sql(spark, data_root, name, folder):
     tables_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, tables_dir)
     assert_same(df, sql.load(name), tables_dir, ordered=name in ORDERED)
