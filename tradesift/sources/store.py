@@ -14,7 +14,8 @@ Layout under the store root::
     _commits/part-*.json                 one small file per commit
 
 The commit log is read with Spark and is small: one row per committed batch.
-One writer at a time is assumed.
+One writer at a time is assumed, so a store object reads the commit log once
+and then adds its own commits to what it read.
 """
 
 from __future__ import annotations
@@ -71,14 +72,18 @@ class TableStore:
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
         self.schemas = dict(schemas or {})
+        self._known: list | None = None
 
     # -- commit log -----------------------------------------------------------
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+        """Commit records; read once per store object, then kept up to date by ``commit``."""
+        if self._known is None:
+            try:
+                self._known = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                self._known = []
+        return self._known
 
     def _entries(self, table: str) -> list:
         return sorted((r for r in self._log() if r.table_name == table), key=lambda r: r.seq)
@@ -107,7 +112,9 @@ class TableStore:
         commit_id = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         rows = [(commit_id, seq, p.table, p.kind, p.batch, now, tag) for p in pending]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        records.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._known = log + records.collect()
         return commit_id
 
     def append(self, table: str, df: DataFrame) -> PendingBatch:
