@@ -10,9 +10,9 @@ disposition changes:
 * ``l``: first build at which a higher version of its trade is visible (from
   then on it is a lower version).
 
-Both ``s`` and ``l`` come from per-build running maxima, one row per (key,
-build), so their size is bounded by the number of builds per key; the running
-maxima are attached to messages as short arrays of steps.  Between ``v`` and
+Both ``s`` and ``l`` come from per-build maxima, one row per (key, build), so
+their size is bounded by the number of builds per key; they are attached to
+messages as short arrays of steps.  Between ``v`` and
 ``min(s, l)`` the first copy of a message has its rule disposition and the
 other copies are superseded.  Counts per build are then sums of +/- events and
 a running total over the builds.
@@ -91,11 +91,15 @@ def first_build_after(times: DataFrame, builds: DataFrame) -> DataFrame:
 
 
 def _steps(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    """Per key: sorted array of (v, running max of ``value`` over builds up to v)."""
-    per = df.groupBy(*keys, "v").agg(F.max(value).alias("_m"))
-    w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    run = per.select(*keys, "v", F.max("_m").over(w).alias("m"))
-    return run.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("v", "m"))).alias(name))
+    """Per key: the builds at which it gets new rows, with the largest new ``value`` of each.
+
+    One row per (key, build) survives the first aggregate, so the array holds
+    at most one entry per build.  The first entry whose value exceeds a bound
+    is also the first build at which the running maximum exceeds it, so no
+    running maximum is needed.
+    """
+    per = df.groupBy(*keys, "v").agg(F.max(value).alias("m"))
+    return per.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("v", "m"))).alias(name))
 
 
 def _first_step_above(steps: str, bound: Column) -> Column:
