@@ -41,19 +41,23 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message ever received with its disposition under the ordered rules (repeats kept)."""
     return classify.classify(_messages(spark, tables_dir))
 
 
 def classify_with_currency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As classify_messages, with the allowed currencies read from the currency reference table."""
     codes = read_table(spark, tables_dir, "currency_codes")
     return classify.classify(_messages(spark, tables_dir), currency_codes=codes)
 
 
 def rank_within_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message with its trade's highest version and its recency rank within (trade_id, version)."""
     return classify.rank_within_version(_messages(spark, tables_dir))
 
 
 def max_version_per_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest version, message count and NULL-version count per trade_id."""
     return classify.max_version_per_trade(_messages(spark, tables_dir))
 
 
@@ -78,6 +82,7 @@ def valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rejected messages of one classification, shaped as audit rows stamped with the run time."""
     return marts.rejected_messages(_messages(spark, tables_dir), RUN_TIME)
 
 
@@ -87,6 +92,7 @@ def expire_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing a fresh build would change: REMOVED, ADDED or CHANGED keys."""
     new = marts.valid_trades(_messages(spark, tables_dir), RUN_TIME, RUN_DATE)
     return marts.current_state_diff(read_table(spark, tables_dir, "current_trades"), new)
 
@@ -108,6 +114,7 @@ def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_append_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As audit_append, with NULL matching NULL in the key, so NULL-keyed rejections are logged once."""
     store = store_for(spark, tables_dir, "audit_append_null_safe")
     classified = build.classify_once(store, _messages(spark, tables_dir))
     return store.read_batch(build.append_audit(store, classified, RUN_TIME, null_safe=True))
@@ -135,10 +142,12 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_old_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move audit rows older than the cutoff to the archive; archived keys stay visible to appends."""
     return build.archive_rejections(store_for(spark, tables_dir, "archive_old_rejections"), ARCHIVE_CUTOFF)
 
 
 def cluster_current_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the current-state table range-partitioned and sorted by trade_id."""
     store = store_for(spark, tables_dir, "cluster_current_trades")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return build.cluster_by_trade(store, build.CURRENT_TABLE, partitions)
@@ -162,23 +171,28 @@ def _check_inputs(spark: SparkSession, tables_dir: str):
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts for the twelve not-null checks across staging, classification, current state and audit."""
     return checks.not_null_failures(*_check_inputs(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """trade_ids that occur on more than one current-state row."""
     return checks.duplicate_trade_ids(read_table(spark, tables_dir, "current_trades"))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispositions and trade statuses outside their accepted sets, with row counts."""
     staging, weighted, current, _ = _check_inputs(spark, tables_dir)
     return checks.unaccepted_values(weighted, current)
 
 
 def check_dates_invariant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-state rows that mature before they were traded."""
     return checks.invalid_dates(read_table(spark, tables_dir, "current_trades"))
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen checks, one row each with failures and PASS/FAIL."""
     return checks.check_suite(*_check_inputs(spark, tables_dir)).report
 
 
@@ -190,50 +204,62 @@ def _current_and_audit(spark: SparkSession, tables_dir: str):
 
 
 def status_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counts: active, expired, rejected, their total, and total valid notional."""
     return reports.status_kpis(*_current_and_audit(spark, tables_dir))
 
 
 def status_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, expired and rejected as shares of the headline total."""
     return reports.status_shares(*_current_and_audit(spark, tables_dir))
 
 
 def headline_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display strings for the headline numbers and the status legend."""
     return reports.headline_labels(*_current_and_audit(spark, tables_dir))
 
 
 def rejections_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows per reason with display labels, smallest first."""
     return reports.rejections_by_reason(read_table(spark, tables_dir, "rejection_log"))
 
 
 def active_notional_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active notional per currency with a compact money label, largest first."""
     return reports.active_notional_by_currency(read_table(spark, tables_dir, "current_trades"))
 
 
 def recent_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty most recent audit rows."""
     return reports.recent_rejections(read_table(spark, tables_dir, "rejection_log"))
 
 
 def recent_valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two hundred most recently processed current-state rows."""
     return reports.recent_valid_trades(read_table(spark, tables_dir, "current_trades"))
 
 
 def rejection_spike_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row when more than ten rejections were logged in the last sixty minutes."""
     return reports.rejection_spike_alert(read_table(spark, tables_dir, "rejection_log"), ALERT_TIME)
 
 
 def upcoming_maturities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active trades maturing within the next thirty days."""
     return reports.upcoming_maturities(read_table(spark, tables_dir, "current_trades"), RUN_DATE)
 
 
 def counterparty_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten counterparties by active notional in each currency."""
     return reports.counterparty_exposure(read_table(spark, tables_dir, "current_trades"))
 
 
 def daily_rejections_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged rejections per build day and reason, with distinct trades."""
     return reports.daily_rejections_by_reason(read_table(spark, tables_dir, "rejection_log"))
 
 
 def hourly_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejections per whole hour and reason, with the hour's total and the spike flag."""
     return reports.hourly_rejection_counts(read_table(spark, tables_dir, "rejection_log"))
 
 
@@ -249,29 +275,35 @@ def _inbox_tables(spark: SparkSession, tables_dir: str):
 
 
 def select_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files a load picks up (exact .jsonl suffix), in load order."""
     return inbox.select_inbox_files(read_table(spark, tables_dir, "inbox_files"))
 
 
 def pending_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picked-up files never loaded or quarantined; FAILED-only files are retried."""
     listing, _, manifest = _inbox_tables(spark, tables_dir)
     return inbox.pending_inbox_files(listing, manifest)
 
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict of every inbox line: BLANK, GOOD (exactly one JSON value) or BAD."""
     return inbox.parse_feed_lines(read_table(spark, tables_dir, "feed_lines"))
 
 
 def file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picked-up files that a broken line rejects as a whole."""
     listing, lines, _ = _inbox_tables(spark, tables_dir)
     return inbox.file_quarantine(listing, lines)
 
 
 def file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per picked-up file: LOADED or QUARANTINED, rows parsed and rows loaded."""
     listing, lines, _ = _inbox_tables(spark, tables_dir)
     return inbox.file_load_report(listing, lines)
 
 
 def late_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that arrived more than a day after the producer time in their name."""
     return inbox.late_inbox_files(read_table(spark, tables_dir, "inbox_files"))
 
 
@@ -311,22 +343,27 @@ def load_named_file(spark: SparkSession, tables_dir: str, file_name: str | None
 
 
 def stage_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw payloads typed into the staging columns; fails when a value does not convert."""
     return staging.stage(raw_messages(spark, tables_dir), strict=True)
 
 
 def stage_messages_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw payloads typed into the staging columns; values that do not convert become NULL."""
     return staging.stage(raw_messages(spark, tables_dir), strict=False)
 
 
 def uncastable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw value strict staging would fail on, with its file, line and key."""
     return staging.uncastable_values(raw_messages(spark, tables_dir))
 
 
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload keys outside the twelve staged ones, with line and file counts."""
     return profiling.payload_key_drift(raw_messages(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picked-up files that repeat an earlier-named file's content under a new name."""
     listing, lines, _ = _inbox_tables(spark, tables_dir)
     return profiling.redelivered_files(listing, lines)
 
@@ -339,54 +376,67 @@ def _weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disposition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per disposition over all history."""
     return profiling.disposition_counts(_weighted(spark, tables_dir))
 
 
 def file_disposition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: how its messages fared, by disposition and reason."""
     return profiling.file_disposition_summary(_weighted(spark, tables_dir))
 
 
 def source_system_rejection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejection share per booking system."""
     return profiling.source_system_rejection_rates(_weighted(spark, tables_dir))
 
 
 def trade_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trade: messages, versions, arrival span, valid and rejected rows."""
     return profiling.trade_version_summary(_weighted(spark, tables_dir))
 
 
 def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that arrived after a higher version of their trade had already arrived."""
     return profiling.out_of_order_versions(_messages(spark, tables_dir))
 
 
 def exact_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered more than once with every column identical."""
     return profiling.exact_duplicate_messages(_messages(spark, tables_dir))
 
 
 def near_miss_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency values rejected only because of letter case or surrounding white space."""
     return profiling.near_miss_currencies(_messages(spark, tables_dir))
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival delay percentiles per booking system."""
     return profiling.arrival_lag_quantiles(_messages(spark, tables_dir))
 
 
 def approx_distinct_trades_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct trades touched per load day."""
     return profiling.approx_distinct_trades_per_day(_messages(spark, tables_dir))
 
 
 def notional_quantiles_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate notional percentiles per currency."""
     return profiling.notional_quantiles_by_currency(_messages(spark, tables_dir))
 
 
 def audit_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit keys logged more than once (NULL keys, repeats within a build)."""
     return profiling.audit_key_repeats(read_table(spark, tables_dir, "rejection_log"))
 
 
 def manifest_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose manifest row count disagrees with the rows present, and unmanifested files."""
     return profiling.manifest_row_reconciliation(read_table(spark, tables_dir, "load_manifest"), _messages(spark, tables_dir))
 
 
 def missing_file_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the load span with no loaded trade file."""
     return profiling.missing_file_days(read_table(spark, tables_dir, "load_manifest"), HISTORY_START, LOAD_SPAN_END)
 
 
@@ -394,12 +444,15 @@ def missing_file_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-by-day counts a build each morning would have reported."""
     return history.daily_state_history(_messages(spark, tables_dir), HISTORY_START, HISTORY_END)
 
 
 def replay_audit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log one build every morning would have written from an empty log."""
     return history.replay_audit_runs(_messages(spark, tables_dir), HISTORY_START, HISTORY_END)
 
 
 def rejection_ratio_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds whose new rejections exceed five percent of the valid trades at that build."""
     return history.rejection_ratio_alert(read_table(spark, tables_dir, "rejection_log"), _messages(spark, tables_dir))
