@@ -93,3 +93,23 @@ def test_derived_feed_outcomes(spark, data_root, folder):
     status = {r.trade_status: r["count"] for r in valid.groupBy("trade_status").count().collect()}
     assert (status.get("ACTIVE"), status.get("EXPIRED")) == (want["active"], want["expired"])
     assert valid.agg(F.sum("notional")).first()[0] == want["notional"]
+
+
+def test_gate_opens_on_a_clean_build_and_sweeps(spark, data_root, tmp_path):
+    from tradesift.operators.classify import classify_groups, message_groups
+    from tradesift.plans.build import AUDIT_TABLE, CURRENT_TABLE, build_marts, gated_expiry
+    from tradesift.schema import AUDIT_SCHEMA, VALID_SCHEMA
+    from tradesift.sources.store import TableStore
+
+    feed = derived_feed(spark.read.parquet(f"{data_root}/sf0.001/orders.parquet")).cache()
+    store = TableStore(spark, str(tmp_path / "store"), schemas={AUDIT_TABLE: AUDIT_SCHEMA, CURRENT_TABLE: VALID_SCHEMA})
+    build_marts(store, feed, "2024-01-06 07:00:00", "2024-01-06")
+    before = store.read(CURRENT_TABLE)
+    due = before.where((F.col("maturity_date") < F.lit("2026-01-01").cast("date")) & (F.col("trade_status") != "EXPIRED")).count()
+    assert due > 0
+    outcome = gated_expiry(store, feed, classify_groups(message_groups(feed)), "2026-01-01")
+    assert outcome.failed == []
+    swept = outcome.current
+    assert swept.count() == before.count()
+    assert swept.where(F.col("trade_status") == "EXPIRED").count() == before.where(F.col("trade_status") == "EXPIRED").count() + due
+    assert outcome.raise_if_failed() is outcome
