@@ -93,10 +93,19 @@ class TableStore:
 
     # -- writing --------------------------------------------------------------
 
-    def write_batch(self, table: str, df: DataFrame, kind: str = APPEND) -> PendingBatch:
-        """Write ``df`` to a new folder of ``table``; invisible until committed."""
+    def write_batch(
+        self, table: str, df: DataFrame, kind: str = APPEND, partition_by: list[str] | None = None
+    ) -> PendingBatch:
+        """Write ``df`` to a new folder of ``table``; invisible until committed.
+
+        ``partition_by`` lays the batch out in one sub-folder per value, so
+        readers that filter or join on those columns skip the other folders.
+        """
         batch = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
-        df.write.mode("errorifexists").parquet(self.batch_path(table, batch))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.batch_path(table, batch))
         return PendingBatch(table, kind, batch)
 
     def commit(self, *pending: PendingBatch, tag: str | None = None) -> str:
@@ -131,7 +140,8 @@ class TableStore:
     # -- reading --------------------------------------------------------------
 
     def read_batch(self, p: PendingBatch) -> DataFrame:
-        return self.spark.read.parquet(self.batch_path(p.table, p.batch))
+        path = self.batch_path(p.table, p.batch)
+        return self.spark.read.option("basePath", f"{self.root}/{p.table}").parquet(path).drop("batch")
 
     def _empty(self, table: str) -> DataFrame:
         schema = self.schemas.get(table)
@@ -157,7 +167,10 @@ class TableStore:
         if start is not None:
             frames.append(start)
         if parts:
-            written = self.spark.read.parquet(*parts)
+            # Read the batch folders against the table root, so partition
+            # columns of partitioned batches are discovered consistently;
+            # the batch id itself is not data.
+            written = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*parts).drop("batch")
             if frames:
                 written = written.select(*frames[0].columns)
             frames.append(written)
@@ -168,6 +181,10 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def compact(self, table: str) -> PendingBatch:
+        """Rewrite a table's snapshot and appended batches as one snapshot, so reads list fewer folders."""
+        return self.publish(table, self.read(table))
+
     def has_tag(self, tag: str) -> bool:
         return any(r.tag == tag for r in self._log())
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 from tradesift.operators.joins import join_null_safe
@@ -21,18 +23,38 @@ from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS
 from tradesift.sources.store import TableStore
 
 HISTORY_TABLE = "message_history"
+# Buckets of the streamed history; a micro-batch reads only the buckets it touches.
+HISTORY_BUCKETS = 64
+
+
+def trade_bucket(buckets: int = HISTORY_BUCKETS):
+    """Hash bucket of trade_id (NULL trade_ids share one bucket)."""
+    return F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("int")
 
 
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, as_of, now: dt.datetime | None = None) -> None:
+    """Append one micro-batch to the history and replace the rows of the trades it touches.
+
+    The history is laid out by ``trade_bucket``.  The batch's buckets (at
+    most ``HISTORY_BUCKETS`` numbers) become a partition filter, so only the
+    touched buckets of the history are read, not all of it.
+    """
     tag = f"merge-{batch_id}"
     if store.has_tag(tag):
         return
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    arrived = store.write_batch(HISTORY_TABLE, batch.select(*MESSAGE_COLUMNS))
+    arrived = store.write_batch(
+        HISTORY_TABLE,
+        batch.select(*MESSAGE_COLUMNS).withColumn("trade_bucket", trade_bucket()),
+        partition_by=["trade_bucket"],
+    )
     new = store.read_batch(arrived)
     history = store.read(HISTORY_TABLE).unionByName(new)
+    # At most HISTORY_BUCKETS numbers: the folders of the history this batch can touch.
+    buckets = sorted(r[0] for r in new.select("trade_bucket").distinct().collect())
     touched = new.select("trade_id").distinct()
-    rebuilt = valid_trades(join_null_safe(history, touched, ["trade_id"], "left_semi"), now, as_of)
+    relevant = join_null_safe(history.where(F.col("trade_bucket").isin(buckets)), touched, ["trade_id"], "left_semi")
+    rebuilt = valid_trades(relevant.select(*MESSAGE_COLUMNS), now, as_of)
     kept = join_null_safe(store.read(CURRENT_TABLE), touched, ["trade_id"], "left_anti")
     snapshot = store.write_batch(
         CURRENT_TABLE, kept.select(*VALID_COLUMNS).unionByName(rebuilt.select(*VALID_COLUMNS)), kind="snapshot"
@@ -54,8 +76,7 @@ def stream_classify_merge(
     query.awaitTermination()
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], MESSAGE_SCHEMA)
+HISTORY_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("trade_bucket", T.IntegerType())])
 
 
 
