@@ -12,10 +12,11 @@ disposition changes:
 
 Both ``s`` and ``l`` come from per-build maxima, one row per (key, build), so
 their size is bounded by the number of builds per key; they are attached to
-messages as short arrays of steps.  Between ``v`` and
-``min(s, l)`` the first copy of a message has its rule disposition and the
-other copies are superseded.  Counts per build are then sums of +/- events and
-a running total over the builds.
+messages as short arrays of steps.  Between ``v`` and ``min(s, l)`` the first
+copy of a message has its rule disposition and the other copies are
+superseded.  Counts per build are then sums of +/- events and a running total
+over the builds.  The only windows without a partition key run over one row
+per build or per calendar day, which is bounded by time, not by data.
 """
 
 from __future__ import annotations
@@ -61,8 +62,9 @@ def index_builds(build_times: DataFrame, col: str = "build_at") -> DataFrame:
 def first_build_after(times: DataFrame, builds: DataFrame) -> DataFrame:
     """For each distinct ``loaded_at`` of ``times``: index of the first build strictly after it.
 
-    Builds on the same day are matched by an equi-join on the day; otherwise
-    the first build of a later day comes from a per-day table over the span.
+    Arrival times are one per file.  Builds on the same day are matched by an
+    equi-join on the day; otherwise the first build of a later day comes from
+    a table with one row per arrival or build day.
     """
     arrivals = times.select("loaded_at").where(F.col("loaded_at").isNotNull()).distinct().withColumn(
         "day", F.to_date("loaded_at")
