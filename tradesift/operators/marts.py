@@ -17,7 +17,6 @@ from tradesift.operators.classify import (
 from tradesift.operators.joins import join_null_safe
 from tradesift.schema import (
     ACTIVE,
-    AUDIT_COLUMNS,
     AUDIT_KEY,
     EXPIRED,
     MESSAGE_COLUMNS,
@@ -146,7 +145,3 @@ def merge_touched(current: DataFrame, messages: DataFrame, touched: DataFrame, n
 
 def incremental_merge(current: DataFrame, messages: DataFrame, last_build, now, as_of) -> DataFrame:
     return merge_touched(current, messages, touched_trades(messages, last_build), now, as_of)
-
-
-def audit_columns(df: DataFrame) -> DataFrame:
-    return df.select(*AUDIT_COLUMNS)

@@ -8,8 +8,6 @@ partition before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,7 +191,3 @@ def hourly_rejection_counts(audit: DataFrame, threshold: int = 10) -> DataFrame:
         "rejections",
         hour_total.cast("long").alias("hour_total"),
     ).withColumn("alert", F.col("hour_total") > threshold)
-
-
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

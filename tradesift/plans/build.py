@@ -143,10 +143,6 @@ def cluster_by_trade(store: TableStore, table: str, partitions: int) -> DataFram
     return store.read_batch(store.publish(table, clustered))
 
 
-def staged_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MESSAGE_COLUMNS)
-
-
 # --- the daily run ------------------------------------------------------------
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"

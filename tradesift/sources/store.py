@@ -192,15 +192,6 @@ class TableStore:
         return bool(self._entries(table))
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
-def count_at_most(df: DataFrame, n: int) -> int:
-    """Rows of ``df``, counting no further than ``n + 1``."""
-    return df.limit(n + 1).count()
-
-
 def is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
