@@ -108,3 +108,14 @@ def test_not_null_checks_fail_on_staging_nulls(spark, data_root):
     result = {r.check_name: r.failures for r in checks.check_suite(broken.drop("rejection_reason"), weighted, current, audit).results()}
     assert result["not_null:trade_messages.counterparty"] == messages.count()
     assert result["not_null:rejection_log.rejection_reason"] == audit.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_expiry_agrees_with_a_rebuild_at_a_later_date(spark, data_root, folder):
+    from tradesift.operators.marts import valid_trades
+
+    messages = spark.read.parquet(f"{data_root}/{folder}/trade_messages.parquet")
+    early = valid_trades(messages, "2026-10-01 07:00:00", "2026-10-01")
+    late = valid_trades(messages, "2026-10-01 07:00:00", "2027-01-01")
+    swept = expire(early, "2027-01-01")
+    assert normalise(swept.collect()) == normalise(late.collect())
