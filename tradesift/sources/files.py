@@ -53,5 +53,7 @@ def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
         "file_name",
         "file_path",
         "size_bytes",
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified_at"),
+        F.timestamp_add("MILLISECOND", F.col("modified_ms"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(
+            "modified_at"
+        ),
     )

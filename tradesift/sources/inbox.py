@@ -146,7 +146,7 @@ def late_inbox_files(inbox: DataFrame, hours: int = 24) -> DataFrame:
     """Files whose modified_at is more than ``hours`` after the producer time in their name."""
     stamp = F.regexp_extract("file_name", NAME_TIME_PATTERN, 1)
     named = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz")
-    micros = F.unix_micros(F.col("modified_at").cast("timestamp")) - F.unix_micros(F.col("named_at").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("named_at"), F.col("modified_at"))
     return (
         inbox.select("file_name", named.alias("named_at"), "modified_at")
         .where(F.col("named_at").isNotNull())
