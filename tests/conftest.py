@@ -32,8 +32,7 @@ def spark():
         },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
-        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+        session.conf.set("spark.tradesift.warehouse", scratch + "/warehouse")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

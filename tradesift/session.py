@@ -46,10 +46,11 @@ def shared_root(spark: SparkSession) -> str:
                 f"set {WAREHOUSE_KEY} or spark.checkpoint.dir to a shared folder before running jobs that write tables"
             )
         # A single-machine session has no shared file system to name; its own
-        # scratch folder is the shared folder, and the session keeps using it.
-        ckpt = tempfile.mkdtemp(prefix="tradesift-")
-        spark.conf.set("spark.checkpoint.dir", ckpt)
-        spark.sparkContext.setCheckpointDir(ckpt + "/rdd")
+        # scratch folder is the shared folder, and the session keeps using it
+        # (the checkpoint setting itself cannot change in a running session).
+        root = tempfile.mkdtemp(prefix="tradesift-") + "/tradesift"
+        spark.conf.set(WAREHOUSE_KEY, root)
+        return root
     return ckpt.rstrip("/") + "/tradesift"
 
 
