@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same
 from tradesift import jobs, sql
 
-ORDERED = {"rejections_by_reason", "active_notional_by_currency"}
+ORDERED = {"rejections_by_reason", "active_notional_by_currency", "active_notional_after_build"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
