@@ -7,7 +7,7 @@ filter that is small for its keys lets more rows shuffle and changes nothing els
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tradesift.llm.tokens import mix
 #: No filter is larger than this many bits (16 MB), so one may be broadcast at any input size.
 MAX_BITS = 1 << 27
 MIN_BITS = 1 << 16
-HASHES = 4
+HASHES = 3
 CHUNK = 1 << 12
 
 
@@ -45,8 +45,14 @@ def _add(seen: np.ndarray, places: list[np.ndarray]) -> None:
         np.bitwise_or.at(seen, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
 
 
-def build_filter(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndarray:
-    """The filter of the one long column of ``keys``.
+def _first_column(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield batch.column(0).drop_null().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def build_filter(
+    keys: DataFrame, bits: int, repeated: bool = False, of: Callable[[pa.RecordBatch], Iterator[np.ndarray]] = _first_column
+) -> np.ndarray:
+    """The filter of the one long column of ``keys``, or of the keys that ``of`` finds in each batch.
 
     With ``repeated`` it holds only keys that may occur twice or more.  Each task
     remembers what it has seen and what came again; merging two tasks' filters adds
@@ -56,15 +62,15 @@ def build_filter(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndarr
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, again = np.zeros(bits >> 3, np.uint8), np.zeros(bits >> 3, np.uint8)
         for batch in batches:
-            own = batch.column(0).drop_null().to_numpy(zero_copy_only=False).view(np.uint64)
-            if repeated:
-                own, n = np.unique(own, return_counts=True)
-                places = _places(own, bits)
-                twice = (n > 1) | _has(seen, places)
-                _add(again, [at[twice] for at in places])
-            else:
-                places = _places(own, bits)
-            _add(seen, places)
+            for own in of(batch):
+                if repeated:
+                    own, n = np.unique(own, return_counts=True)
+                    places = _places(own, bits)
+                    twice = (n > 1) | _has(seen, places)
+                    _add(again, [at[twice] for at in places])
+                else:
+                    places = _places(own, bits)
+                _add(seen, places)
         yield from _chunks(seen, again)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

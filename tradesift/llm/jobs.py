@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.llm import byte_bpe, exact_dedup, line_rules, mixing, shingle_join
+from tradesift.llm import byte_bpe, exact_dedup, line_rules, link_trust, mixing, shingle_join, toxic_segments
+
+
+#: Hosts and paths that are decided without looking at links.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+TOXIC_FROM = 0.3
+
+
+def _remainder(doc_id: str, parts: int) -> Column:
+    """Splits rows by id, the same way in every run."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +52,17 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, which one of the documents with its text stays."""
     return exact_dedup.duplicate_groups(documents(spark, tables_dir))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by explicit rules or by the hosts that its host is linked with."""
+    return link_trust.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the ids is held out from training."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    model = toxic_segments.fit(docs, labels.where(_remainder("doc_id", 4) != 2))
+    return toxic_segments.score_toxicity(docs, model).select(
+        "doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )

@@ -21,6 +21,8 @@ BLOCK = 2_000_000
 U = np.uint64
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character but letters and digits; words between these carry no punctuation.
+IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -97,9 +99,10 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def words(block: Block, lower: bool = True) -> Words:
+def words(block: Block, lower: bool = True, between: np.ndarray = IS_SPACE) -> Words:
+    """The runs of bytes that ``between`` does not mark."""
     data = block.data
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     cuts = block.offsets[:-1][np.diff(block.offsets) > 0]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
