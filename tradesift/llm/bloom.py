@@ -103,6 +103,11 @@ def _chunks(seen: np.ndarray, again: np.ndarray) -> Iterator[pa.RecordBatch]:
         )
 
 
+def holds(seen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the unsigned keys the filter may hold."""
+    return _has(seen, _places(keys, len(seen) * 8))
+
+
 def possibly_in(seen: np.ndarray, key: Column, df: DataFrame) -> Column:
     """True where the filter may hold the key; false for NULL keys."""
     shared = df.sparkSession.sparkContext.broadcast(seen)
@@ -110,7 +115,7 @@ def possibly_in(seen: np.ndarray, key: Column, df: DataFrame) -> Column:
     @F.arrow_udf("boolean")
     def has(keys: pa.Array) -> pa.Array:
         own = keys.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
-        found = _has(shared.value, _places(own, len(shared.value) * 8))
+        found = holds(shared.value, own)
         return pa.array(found & keys.is_valid().to_numpy(zero_copy_only=False))
 
     return has(key)

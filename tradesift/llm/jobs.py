@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.llm import byte_bpe, exact_dedup, line_rules, link_trust, mixing, shingle_join, toxic_segments
+from tradesift.llm import byte_bpe, disclosure, exact_dedup, line_rules, link_trust, mixing, repeated_passages, shingle_join, toxic_segments
 
 
 #: Hosts and paths that are decided without looking at links.
@@ -22,6 +22,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text of 100 bytes or more, and a digest of the rest."""
+    left = repeated_passages.remove_repeated_passages(documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of words, symbols and repetitions for each document, and whether line-first cleaning keeps it."""
     return line_rules.measure_lines(documents(spark, tables_dir))
@@ -66,3 +72,19 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxic_segments.score_toxicity(docs, model).select(
         "doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, by kind and place, with the words that give it away."""
+    found = disclosure.find_personal_data(documents(spark, tables_dir))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    counts = [_count(kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def _places(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
