@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.llm import byte_bpe, disclosure, exact_dedup, line_rules, link_trust, mixing, repeated_passages, shingle_join, toxic_segments
+from tradesift.llm import byte_bpe, disclosure, exact_dedup, line_rules, link_trust, mixing, pitman_yor, repeated_passages, shingle_join, toxic_segments
 
 
 #: Hosts and paths that are decided without looking at links.
@@ -60,6 +60,21 @@ def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(documents(spark, tables_dir))
 
 
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document by a language model of the corpus; a seventh of the ids is held out."""
+    docs = documents(spark, tables_dir)
+    lm = pitman_yor.train(docs.where(_remainder("doc_id", 7) != 2))
+    return pitman_yor.score(docs, lm).select(
+        "doc_id",
+        (_remainder("doc_id", 7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(lm.totals.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by explicit rules or by the hosts that its host is linked with."""
     return link_trust.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
