@@ -32,11 +32,11 @@ from pyspark.sql import types as T
 SPLIT = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Bytes of pre-tokens that share one queue, pre-tokens remembered by a worker, and the longest such.
-QUEUE_BYTES = 4_000_000
-REMEMBERED = 800_000
+QUEUE_BYTES = 1_500_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 #: Characters of text split at a time.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 3_000_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -12,14 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the long columns ``a`` and ``b``; a component is named by its smallest node.
 
     Each round hooks every node's larger neighbours, then its smaller ones, to the
-    smallest node it sees, until nothing changes.  Minima are taken before rows meet,
-    so a node with very many neighbours needs no single large task.  Every round is
-    written to the shared folder, so a lost executor never repeats earlier rounds.
+    smallest node it sees, until every edge leads straight to a component's name; edges
+    that do so from the start need no round.  Minima are taken before rows meet, so a node
+    with very many neighbours needs no single large task.  Every round is written to the
+    shared folder, so a lost executor never repeats earlier rounds.
     """
     now = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while (state := _state(now)) != before:
-        before = state
+    while not _finished(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -30,5 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _finished(edges: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or one smaller and one larger."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").isEmpty()

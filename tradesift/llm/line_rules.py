@@ -69,7 +69,7 @@ class _Judged:
         full = offsets[:-1][np.diff(offsets) > 0]
         starts = np.unique(np.concatenate([full, np.flatnonzero(data == 10) + 1]))
         self.starts = starts = starts[starts < len(data)]
-        ends = np.append(starts[1:], len(data))
+        ends = np.append(starts[1:], len(data))[: len(starts)]
         self.text_of = np.searchsorted(offsets, starts, "right") - 1
         self.n_words = found.counts
 

@@ -33,7 +33,7 @@ LENGTH = 100
 SEED = 32
 NO_ID = 2**63 - 1
 #: Bytes of differing stretches that are sorted together.
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 2_000_000
 
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 

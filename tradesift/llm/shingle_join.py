@@ -201,7 +201,7 @@ def _rows(pairs: Iterable[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
 
 
 def similar_pairs(members: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs that connect all sets linked by a similarity of ``percent`` or more."""
+    """All sets linked by a similarity of ``percent`` or more, each paired with the smallest node of its group."""
     if len(members) < 2:
         return
     names = sorted(members, key=lambda node: len(members[node]))
@@ -224,12 +224,15 @@ def similar_pairs(members: dict[int, np.ndarray], percent: int) -> Iterator[tupl
                 if min(sizes[x] - i, sizes[y] - j) < need:  # this is the first shingle that both have
                     continue
                 if _suffix_bound(own, sets[y]) >= need and len(np.intersect1d(own, sets[y], assume_unique=True)) >= need:
-                    yield names[x], names[y]
                     small, large = sorted((root[x], root[y]), key=lambda r: len(group[r]))
                     for k in group[small]:
                         root[k] = large
                     group[large] += group[small]
+                    group[small] = []
             index[rank].append((x, i))
+    for own in group:
+        smallest = min((names[k] for k in own), default=None)
+        yield from ((names[k], smallest) for k in own if names[k] != smallest)
 
 
 def _suffix_bound(x: np.ndarray, y: np.ndarray) -> int:
