@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 from collections import Counter
 
 import duckdb
 
+from tests.reading import add_classified
+
 TABLES = [
     "trade_messages",
     "feed_lines",
@@ -25,6 +28,8 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    if re.search(r"\bclassified\b", sql):
+        add_classified(con)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

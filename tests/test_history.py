@@ -1,4 +1,4 @@
-"""History replays against a brute-force build loop in DuckDB."""
+"""History replays against a loop that runs every build."""
 
 from __future__ import annotations
 
@@ -8,51 +8,27 @@ import duckdb
 import pytest
 
 from tests.compare import normalise
+from tests.reading import COLUMNS, dispositions
 from tradesift import jobs
 
-CLASSIFY = """
-SELECT trade_id, version, trade_date, maturity_date, counterparty, instrument_type, notional,
-       currency, price, status AS booking_status, source_system, event_timestamp, source_file_name, loaded_at,
-       CASE
-           WHEN version < max(version) OVER (PARTITION BY trade_id) THEN 'REJECTED_LOWER_VERSION'
-           WHEN row_number() OVER (
-                PARTITION BY trade_id, version
-                ORDER BY event_timestamp DESC NULLS FIRST, loaded_at DESC NULLS FIRST,
-                         source_file_name DESC NULLS FIRST, trade_date DESC NULLS FIRST,
-                         maturity_date DESC NULLS FIRST, counterparty DESC NULLS FIRST,
-                         instrument_type DESC NULLS FIRST, notional DESC NULLS FIRST,
-                         currency DESC NULLS FIRST, price DESC NULLS FIRST, status DESC NULLS FIRST,
-                         source_system DESC NULLS FIRST) > 1 THEN 'SUPERSEDED_SAME_VERSION'
-           WHEN notional <= 0 THEN 'REJECTED_INVALID_NOTIONAL'
-           WHEN currency NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'INR', 'AUD', 'CHF') THEN 'REJECTED_INVALID_CURRENCY'
-           WHEN maturity_date < trade_date THEN 'REJECTED_INVALID_DATES'
-           WHEN maturity_date < CAST(loaded_at AS DATE) THEN 'REJECTED_PAST_MATURITY'
-           ELSE 'VALID_CURRENT'
-       END AS disposition
-FROM trade_messages WHERE loaded_at < ?
-"""
-
 
 def brute_force_replay(tables_dir: str, first: dt.date, last: dt.date) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW trade_messages AS SELECT * FROM read_parquet('{tables_dir}/trade_messages.parquet')")
-    con.execute(f"CREATE TABLE log AS SELECT * FROM read_parquet('{tables_dir}/rejection_log.parquet') LIMIT 0")
-    day = first
+    """Classify what has arrived by each morning, and log the rejections whose key is new."""
+    source = f"read_parquet('{tables_dir}/trade_messages.parquet')"
+    messages = duckdb.sql(f"SELECT {', '.join(COLUMNS)} FROM {source}").fetchall()
+    loaded, key = COLUMNS.index("loaded_at"), [COLUMNS.index(c) for c in ("trade_id", "version", "source_file_name")]
+    log, logged, day = [], set(), first
     while day <= last:
         run = dt.datetime.combine(day, dt.time(7))
-        con.execute(
-            f"""
-            INSERT INTO log
-            SELECT c.* EXCLUDE (disposition), c.disposition, CAST(? AS TIMESTAMP)
-            FROM ({CLASSIFY}) c
-            WHERE c.disposition LIKE 'REJECTED%'
-              AND NOT EXISTS (SELECT 1 FROM log l WHERE l.trade_id = c.trade_id AND l.version = c.version
-                                                   AND l.source_file_name = c.source_file_name)
-            """,
-            [run, run],
-        )
+        known = set(logged)
+        for *message, disposition in dispositions([m for m in messages if m[loaded] is not None and m[loaded] < run]):
+            own = tuple(message[k] for k in key)
+            if disposition.startswith("REJECTED") and own not in known:
+                log.append((*message, disposition, run))
+                if None not in own:
+                    logged.add(own)
         day += dt.timedelta(days=1)
-    return con.execute("SELECT * FROM log").fetchall()
+    return log
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -57,3 +57,11 @@ def test_uncommitted_batches_stay_invisible(spark, tables, tmp_path):
     assert store.read(ingest.RAW_TABLE).count() == 0
     ingest.load_inbox(store, listing, lines, NOW)
     assert store.read(ingest.RAW_TABLE).count() == inbox.load_raw_messages(listing, lines, manifest, NOW).count()
+
+
+def test_absent_named_file_fails_before_writing(spark, tables, tmp_path):
+    listing, lines, manifest = tables
+    store = _store(spark, str(tmp_path / "store"), manifest)
+    with pytest.raises(FileNotFoundError):
+        ingest.load_named_file(store, listing, lines, "nope.jsonl", NOW)
+    assert not store.has_commits(ingest.MANIFEST_TABLE)

@@ -135,7 +135,7 @@ def gated_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily entry point over the inbox and the published tables; one report row per step."""
+    """The daily entry point over the inbox and the published tables: one report row per step, or an error that names the failed ones."""
     listing, lines, _ = _inbox_tables(spark, tables_dir)
     store = store_for(spark, tables_dir, "daily_run")
     return build.daily_run(store, listing, lines, _messages(spark, tables_dir), RUN_TIME, RUN_DATE)
@@ -321,8 +321,8 @@ def load_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load each pending file once and return this run's manifest rows.
 
-    ``ingest.load_inbox(...).raise_for_quarantine()`` is the loud form used by
-    the daily run; this job returns the verdicts for inspection.
+    ``ingest.load_inbox(...).raise_for_quarantine()`` is the loud form; this job
+    returns the verdicts for inspection.
     """
     listing, lines, _ = _inbox_tables(spark, tables_dir)
     store = store_for(spark, tables_dir, "load_inbox")
@@ -336,7 +336,7 @@ def load_named_file(spark: SparkSession, tables_dir: str, file_name: str | None
         gz = listing.where(F.col("file_name").endswith(".jsonl.gz")).agg(F.min("file_name")).first()[0]
         file_name = gz or listing.agg(F.min("file_name")).first()[0]
     store = store_for(spark, tables_dir, "load_named_file")
-    result = ingest.load_named_file(store, lines, file_name, RUN_TIME)
+    result = ingest.load_named_file(store, listing, lines, file_name, RUN_TIME)
     if result.quarantined:
         return ingest.failed_load(spark, result.quarantined)
     return result.raw

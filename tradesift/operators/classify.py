@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesift.operators.joins import bounded_broadcast, join_null_safe
+from tradesift.operators.joins import join_null_safe
 from tradesift.schema import (
     DEFAULT_CURRENCIES,
     INVALID_CURRENCY,
@@ -129,7 +129,7 @@ def classify_groups(
     g = join_null_safe(groups, tops, ["trade_id", "version"])
     supported_col = None
     if currency_codes is not None:
-        codes = bounded_broadcast(supported_codes(currency_codes))
+        codes = supported_codes(currency_codes)
         g = g.join(codes, F.col("currency") == F.col("_supported_code"), "left")
         supported_col = "_supported_code"
     lower = F.col("version") < F.col("max_version_for_trade")

@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe equi-joins and broadcasts behind a size check."""
+"""NULL-safe equi-joins."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it is at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once.
@@ -31,9 +28,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
             *[F.col(f"_r_{k}") for k in keys],
         )
     return joined.drop(*[f"_r_{k}" for k in keys])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay shuffle joins."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -244,7 +244,7 @@ def redelivered_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     false match and no pairs within a group are formed.
     """
     picked = select_inbox_files(listing).select("file_name")
-    text = F.regexp_replace("line_text", "\r$", "")
+    text = F.regexp_replace("line_text", r"\r\z", "")
     l = lines.join(picked, "file_name", "left_semi").select("file_name", "line_no", text.alias("t"))
     h1 = F.xxhash64(F.col("line_no"), F.col("t"))
     h2 = F.xxhash64(F.col("t"), F.col("line_no"), F.lit("content"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradesift.operators import checks
-from tradesift.operators.classify import classify_groups, message_groups, weighted_dispositions
+from tradesift.operators.classify import classify_groups, expand_copies, message_groups, weighted_dispositions
 from tradesift.operators.marts import (
     expire,
     expiry_due,
@@ -73,7 +73,7 @@ def build_marts(store: TableStore, messages: DataFrame, now, as_of, currencies=N
     """
     messages.createOrReplaceTempView("stg_trades")
     classified = classify_once(store, messages, currencies)
-    weighted_dispositions(classified).createOrReplaceTempView("int_trade_classification")
+    expand_copies(weighted_dispositions(classified), "n").drop("n", "_copy").createOrReplaceTempView("int_trade_classification")
     appended = append_audit(store, classified, now, null_safe=null_safe)
     current = publish_valid(store, classified, now, as_of)
     return BuildResult(store.read_batch(current), store.read_batch(appended), classified)
@@ -148,31 +148,50 @@ def cluster_by_trade(store: TableStore, table: str, partitions: int) -> DataFram
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
 
+REPORT_TABLE = "run_reports"
+
+
+class DailyRunFailed(RuntimeError):
+    """Raised after a daily run whose report, already stored, has failed steps."""
+
+    def __init__(self, steps: list[tuple]):
+        super().__init__("; ".join(f"{step}: {detail}" for step, _, _, detail in steps))
+        self.steps = steps
+
+
 def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, history: DataFrame, now, as_of) -> DataFrame:
     """Load, stage, build, check and sweep; one report row per step.
 
-    Steps follow the scheduled order.  A quarantine is reported and the other
-    files still load.  Strict staging stops the run before the build when a
-    loaded value does not convert, as a cast failure would.  The checks run
-    after publication and gate the expiry sweep.  Callers that must fail
-    loudly raise when any step's status is FAIL.
+    The build covers ``history`` and every message that this store has ever
+    loaded, so a run without new files publishes what the one before it did,
+    and a run that stopped after loading loses nothing.  A quarantined file is
+    reported and the others still load.  A loaded value that does not convert
+    stops each run before the build until it is dealt with.  The checks run
+    after publication and gate the expiry sweep.
+
+    The report is stored in any case.  If a step failed, the run then raises
+    ``DailyRunFailed``, so that a scheduler sees it.
     """
+    steps = _daily_steps(store, listing, lines, history, now, as_of)
+    report = store.read_batch(store.append(REPORT_TABLE, store.spark.createDataFrame(steps, REPORT_SCHEMA)))
+    failed = [s for s in steps if s[1] == "FAIL"]
+    if failed:
+        raise DailyRunFailed(failed)
+    return report
+
+
+def _daily_steps(store: TableStore, listing: DataFrame, lines: DataFrame, history: DataFrame, now, as_of) -> list[tuple]:
     from tradesift.functions.staging import stage, uncastable_values
     from tradesift.plans import ingest
 
-    spark = store.spark
     steps = []
     loaded = ingest.load_inbox(store, listing, lines, now)
-    n_files = loaded.report.count()
-    steps.append(("load", "FAIL" if loaded.quarantined else "PASS", n_files, ", ".join(loaded.quarantined)))
-    new_raw = loaded.raw if loaded.raw is not None else spark.createDataFrame([], ingest.RAW_SCHEMA)
-    bad = uncastable_values(new_raw)
-    n_bad = bad.count()
-    if n_bad:
-        fields = sorted({r.field for r in bad.select("field").distinct().collect()})
-        steps.append(("stage", "FAIL", n_bad, "values do not convert in: " + ", ".join(fields)))
-        return spark.createDataFrame(steps, REPORT_SCHEMA)
-    staged = stage(new_raw, strict=True)
+    steps.append(("load", "FAIL" if loaded.quarantined else "PASS", loaded.report.count(), ", ".join(loaded.quarantined)))
+    raw = store.read(ingest.RAW_TABLE)
+    bad = {r.field: r["count"] for r in uncastable_values(raw).groupBy("field").count().collect()}
+    if bad:
+        return [*steps, ("stage", "FAIL", sum(bad.values()), "values do not convert in: " + ", ".join(sorted(bad)))]
+    staged = stage(raw, strict=True)
     steps.append(("stage", "PASS", staged.count(), ""))
     all_messages = history.select(*MESSAGE_COLUMNS).unionByName(staged.select(*MESSAGE_COLUMNS))
     result = build_marts(store, all_messages, now, as_of)
@@ -180,4 +199,4 @@ def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, history:
     gate = gated_expiry(store, all_messages, result.classified, as_of)
     steps.append(("checks", "FAIL" if gate.failed else "PASS", len(gate.failed), ", ".join(gate.failed)))
     steps.append(("expire", "SKIPPED" if gate.failed else "PASS", gate.current.count(), ""))
-    return spark.createDataFrame(steps, REPORT_SCHEMA)
+    return steps

@@ -86,8 +86,13 @@ def load_inbox(store: TableStore, listing: DataFrame, lines: DataFrame, now) ->
     return LoadResult(written, store.read_batch(raw), quarantined)
 
 
-def load_named_file(store: TableStore, lines: DataFrame, file_name: str, now) -> LoadResult:
-    """Load one named file, whatever its suffix, bypassing the pattern and the manifest."""
+def load_named_file(store: TableStore, listing: DataFrame, lines: DataFrame, file_name: str, now) -> LoadResult:
+    """Load one named file, whatever its suffix, bypassing the pattern and the manifest.
+
+    A name that is not in the listing fails before anything is written.
+    """
+    if is_empty(listing.where(F.col("file_name") == file_name)):
+        raise FileNotFoundError(f"no file {file_name} in the inbox")
     verdict, rows = inbox.named_file_rows(lines, file_name, now)
     v = verdict.collect()[0]
     status = QUARANTINED if v.bad_lines > 0 else LOADED

@@ -2,31 +2,24 @@
 
 Each ``<name>.sql`` file computes the same result as the job of that name in
 ``tradesift.jobs`` over the input tables registered as views; tests compare
-the two.  ``{classified}`` and similar placeholders are shared fragments.
+the two.  Some start from a table ``classified``: every message with its
+disposition, which the tests work out by a plain reading of the rules.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-FRAGMENTS = ("classified",)
 
-
-def _read(name: str) -> str:
+def load(name: str) -> str:
+    """The SQL text of ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def load(name: str) -> str:
-    """The SQL text of ``name``, with shared fragments substituted."""
-    text = _read(name)
-    for frag in FRAGMENTS:
-        text = text.replace("{" + frag + "}", _read("_" + frag).strip())
-    return text
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
-def available() -> list[str]:
-    return sorted(
-        p.name[:-4]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and not p.name.startswith("_")
-    )
+def needs_classified(name: str) -> bool:
+    return bool(re.search(r"\bclassified\b", load(name)))

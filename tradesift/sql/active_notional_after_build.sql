@@ -1,5 +1,4 @@
-WITH {classified},
-fresh AS (
+WITH fresh AS (
     SELECT currency, notional,
            CASE WHEN maturity_date < DATE '2027-01-01' THEN 'EXPIRED' ELSE 'ACTIVE' END AS trade_status
     FROM classified WHERE disposition = 'VALID_CURRENT'

@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT trade_id, version, trade_date, maturity_date, counterparty, instrument_type, notional,
        currency, price, status AS booking_status, source_system, event_timestamp,
        source_file_name, loaded_at,

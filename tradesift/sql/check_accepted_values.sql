@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT 'classification' AS table_name, 'disposition' AS column_name, disposition AS value, CAST(count(*) AS BIGINT) AS rows
 FROM classified
 WHERE disposition NOT IN ('VALID_CURRENT', 'SUPERSEDED_SAME_VERSION', 'REJECTED_LOWER_VERSION',

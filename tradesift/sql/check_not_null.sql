@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT 'trade_messages' AS table_name, 'trade_id' AS column_name, CAST(count(*) FILTER (WHERE trade_id IS NULL) AS BIGINT) AS failures FROM trade_messages
 UNION ALL SELECT 'trade_messages', 'version', count(*) FILTER (WHERE version IS NULL) FROM trade_messages
 UNION ALL SELECT 'trade_messages', 'trade_date', count(*) FILTER (WHERE trade_date IS NULL) FROM trade_messages

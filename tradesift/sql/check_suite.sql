@@ -1,5 +1,4 @@
-WITH {classified},
-nn AS (
+WITH nn AS (
     SELECT 'not_null:trade_messages.trade_id' AS check_name, count(*) FILTER (WHERE trade_id IS NULL) AS failures FROM trade_messages
     UNION ALL SELECT 'not_null:trade_messages.version', count(*) FILTER (WHERE version IS NULL) FROM trade_messages
     UNION ALL SELECT 'not_null:trade_messages.trade_date', count(*) FILTER (WHERE trade_date IS NULL) FROM trade_messages

@@ -1,2 +1 @@
-WITH {classified}
 SELECT * FROM classified

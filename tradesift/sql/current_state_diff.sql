@@ -1,5 +1,4 @@
-WITH {classified},
-fresh AS (
+WITH fresh AS (
     SELECT trade_id, version, trade_date, maturity_date, counterparty, instrument_type, notional,
            currency, price, status AS booking_status, source_system, event_timestamp,
            source_file_name, loaded_at,

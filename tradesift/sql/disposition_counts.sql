@@ -1,2 +1 @@
-WITH {classified}
 SELECT disposition, CAST(count(*) AS BIGINT) AS messages FROM classified GROUP BY disposition

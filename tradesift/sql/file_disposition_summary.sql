@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT source_file_name, max(loaded_at) AS loaded_at,
        CAST(count(*) AS BIGINT) AS messages,
        CAST(count(*) FILTER (WHERE disposition = 'VALID_CURRENT') AS BIGINT) AS valid_current,

@@ -1,5 +1,4 @@
-WITH {classified},
-touched AS (
+WITH touched AS (
     SELECT DISTINCT trade_id FROM trade_messages WHERE loaded_at >= TIMESTAMP '2026-12-31 07:00:00'
 ),
 fresh AS (

@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT source_system, CAST(count(*) AS BIGINT) AS messages,
        CAST(count(*) FILTER (WHERE disposition LIKE 'REJECTED\_%' ESCAPE '\') AS BIGINT) AS rejected,
        CAST(count(*) FILTER (WHERE disposition = 'SUPERSEDED_SAME_VERSION') AS BIGINT) AS superseded,

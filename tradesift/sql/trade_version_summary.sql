@@ -1,4 +1,3 @@
-WITH {classified}
 SELECT trade_id, CAST(count(*) AS BIGINT) AS messages,
        CAST(count(DISTINCT version) AS BIGINT) AS versions,
        max(version) AS max_version,

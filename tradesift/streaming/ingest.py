@@ -19,6 +19,7 @@ from tradesift.plans.ingest import MANIFEST_SCHEMA, MANIFEST_TABLE, RAW_TABLE
 from tradesift.schema import INBOX_SUFFIX, LOADED, QUARANTINED
 from tradesift.sources import inbox
 from tradesift.sources.store import TableStore
+from tradesift.streaming import stream_id
 
 LINE_SCHEMA = T.StructType(
     [
@@ -31,7 +32,7 @@ LINE_SCHEMA = T.StructType(
 
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int, now: dt.datetime | None = None) -> None:
     """Load the whole files of one micro-batch; one commit for raw and manifest rows."""
-    tag = f"ingest-{batch_id}"
+    tag = f"ingest-{stream_id(batch)}-{batch_id}"
     if store.has_tag(tag):
         return
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

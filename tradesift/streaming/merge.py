@@ -21,6 +21,7 @@ from tradesift.operators.marts import valid_trades
 from tradesift.plans.build import CURRENT_TABLE
 from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS
 from tradesift.sources.store import TableStore
+from tradesift.streaming import stream_id
 
 HISTORY_TABLE = "message_history"
 # Buckets of the streamed history; a micro-batch reads only the buckets it touches.
@@ -39,7 +40,7 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, as_of, now:
     most ``HISTORY_BUCKETS`` numbers) become a partition filter, so only the
     touched buckets of the history are read, not all of it.
     """
-    tag = f"merge-{batch_id}"
+    tag = f"merge-{stream_id(batch)}-{batch_id}"
     if store.has_tag(tag):
         return
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tradesift.schema import AUDIT_COLUMNS
 from tradesift.sources.store import TableStore
+from tradesift.streaming import stream_id
 
 HOURLY_TABLE = "hourly_rejections"
 
@@ -23,7 +24,7 @@ def hourly_counts(audit_stream: DataFrame) -> DataFrame:
 
 
 def publish_counts(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    tag = f"hourly-{batch_id}"
+    tag = f"hourly-{stream_id(batch)}-{batch_id}"
     if store.has_tag(tag):
         return
     rows = batch.select(
