@@ -46,6 +46,15 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     assert verdicts == {"trades_a.jsonl": "LOADED", "trades_b.jsonl": "LOADED", "trades_c.jsonl": "QUARANTINED"}
 
 
+def test_a_new_checkpoint_loads_new_files_and_repeats_none(spark, tmp_path):
+    source, store = str(tmp_path / "inbox"), TableStore(spark, str(tmp_path / "store"), schemas=ingest.STORE_SCHEMAS)
+    _deliver(spark, source, ["trades_a.jsonl"])
+    stream_ingest.stream_ingest(spark, source, store, str(tmp_path / "first"))
+    _deliver(spark, source, ["trades_b.jsonl"])
+    stream_ingest.stream_ingest(spark, source, store, str(tmp_path / "second"))
+    assert sorted(r.source_file_name for r in store.read(ingest.RAW_TABLE).collect()) == ["trades_a.jsonl"] * 2 + ["trades_b.jsonl"]
+
+
 def test_replayed_merge_batch_writes_nothing_twice(spark, tmp_path):
     store = TableStore(
         spark,
