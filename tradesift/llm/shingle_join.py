@@ -212,24 +212,31 @@ def similar_pairs(members: dict[int, np.ndarray], percent: int) -> Iterator[tupl
     sets = [np.sort(x) for x in np.split(ranks[ids], np.cumsum(sizes)[:-1])]
     root = list(range(len(names)))
     group = [[i] for i in root]
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    # For each shingle, lists of sets that are connected with each other.
+    index: dict[int, list[list[tuple[int, int]]]] = defaultdict(list)
     for x, own in enumerate(sets):
         tried = set()
         for i, rank in enumerate(own[: _prefix(sizes[x], percent)].tolist()):
-            for y, j in index[rank]:
-                if root[y] == root[x] or y in tried or 100 * sizes[y] < percent * sizes[x]:
-                    continue
-                tried.add(y)
-                need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
-                if min(sizes[x] - i, sizes[y] - j) < need:  # this is the first shingle that both have
-                    continue
-                if _suffix_bound(own, sets[y]) >= need and len(np.intersect1d(own, sets[y], assume_unique=True)) >= need:
-                    small, large = sorted((root[x], root[y]), key=lambda r: len(group[r]))
-                    for k in group[small]:
-                        root[k] = large
-                    group[large] += group[small]
-                    group[small] = []
-            index[rank].append((x, i))
+            for connected in index[rank]:
+                for y, j in connected:
+                    if root[y] == root[x]:
+                        break
+                    if y in tried or 100 * sizes[y] < percent * sizes[x]:
+                        continue
+                    tried.add(y)
+                    need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
+                    if min(sizes[x] - i, sizes[y] - j) < need:  # this is the first shingle that both have
+                        continue
+                    if _suffix_bound(own, sets[y]) >= need and len(np.intersect1d(own, sets[y], assume_unique=True)) >= need:
+                        small, large = sorted((root[x], root[y]), key=lambda r: len(group[r]))
+                        for k in group[small]:
+                            root[k] = large
+                        group[large] += group[small]
+                        group[small] = []
+            home = next((connected for connected in index[rank] if root[connected[0][0]] == root[x]), None)
+            if home is None:
+                index[rank].append(home := [])
+            home.append((x, i))
     for own in group:
         smallest = min((names[k] for k in own), default=None)
         yield from ((names[k], smallest) for k in own if names[k] != smallest)
