@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 2_000_000
+BLOCK = 500_000
 
 U = np.uint64
 IS_SPACE = np.zeros(256, bool)
