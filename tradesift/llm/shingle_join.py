@@ -29,8 +29,11 @@ from tradesift.llm.components import connected_components
 from tradesift.llm.tokens import Block, blocks, mix, shingles, words
 from tradesift.session import materialize
 
-#: Counters of the frequency sketch that gives the common order (4 MB at any input size).
-COUNTERS = 1 << 20
+#: 16-bit counters of the frequency sketch that gives the common order (16 MB at any input size).
+#: With too few, common shingles pass for rare ones and tie unlike documents into large families.
+COUNTERS = 1 << 23
+#: Where a counter stops.
+MOST = 2**16 - 1
 #: Shingles of the sets that one block of a family may hold.
 FAMILY_SHINGLES = 4_000_000
 
@@ -53,21 +56,21 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 found, _ = shingle_sets(block, size)
-                counts += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield from _parts(counts)
+                np.add.at(counts, (found & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
+        yield from _parts(np.minimum(counts, MOST).astype(np.uint16))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(COUNTERS, np.uint64)
+        sums = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part, own in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part * 4096 : (part + 1) * 4096] += np.frombuffer(own, np.uint32)
-        yield from _parts(np.minimum(sums, 2**32 - 1).astype(np.uint32))
+                sums[part * 4096 : (part + 1) * 4096] += np.frombuffer(own, np.uint16)
+        yield from _parts(np.minimum(sums, MOST).astype(np.uint16))
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(counted, schema).repartition(8, "part").mapInArrow(summed, schema)
-    out = np.zeros(COUNTERS, np.uint32)
+    out = np.zeros(COUNTERS, np.uint16)
     for part, own in rows.toLocalIterator():
-        out[part * 4096 : (part + 1) * 4096] = np.frombuffer(own, np.uint32)
+        out[part * 4096 : (part + 1) * 4096] = np.frombuffer(own, np.uint16)
     return out
 
 
