@@ -181,12 +181,12 @@ def daily_rejections_by_reason(audit: DataFrame) -> DataFrame:
 
 def hourly_rejection_counts(audit: DataFrame, threshold: int = 10) -> DataFrame:
     """Per whole hour and reason: rejections, the hour's total and whether the spike alert fires."""
-    per = audit.groupBy(F.date_trunc("hour", "rejected_at").alias("hour_start"), "rejection_reason").agg(
-        F.count(F.lit(1)).alias("rejections")
-    )
+    # Wall-clock hours; date_trunc would pass through the session's time zone.
+    hour_start = F.timestamp_add("HOUR", F.hour("rejected_at"), F.to_date("rejected_at").cast("timestamp_ntz"))
+    per = audit.groupBy(hour_start.alias("hour_start"), "rejection_reason").agg(F.count(F.lit(1)).alias("rejections"))
     hour_total = F.sum("rejections").over(Window.partitionBy("hour_start"))
     return per.select(
-        F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
+        "hour_start",
         "rejection_reason",
         "rejections",
         hour_total.cast("long").alias("hour_total"),

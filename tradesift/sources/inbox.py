@@ -145,11 +145,12 @@ def named_file_rows(lines: DataFrame, file_name: str, now) -> tuple[DataFrame, D
 def late_inbox_files(inbox: DataFrame, hours: int = 24) -> DataFrame:
     """Files whose modified_at is more than ``hours`` after the producer time in their name."""
     stamp = F.regexp_extract("file_name", NAME_TIME_PATTERN, 1)
-    named = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", F.col("named_at"), F.col("modified_at"))
+    # Read as wall-clock time, whatever the session's time zone.
+    named = F.regexp_replace(stamp, r"^(....)(..)(..)T(..)(..)(..)$", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    late = (F.col("modified_at") - F.col("named_at")).cast("interval hour")
     return (
         inbox.select("file_name", named.alias("named_at"), "modified_at")
         .where(F.col("named_at").isNotNull())
         .where(F.col("modified_at") > F.timestamp_add("HOUR", F.lit(hours), F.col("named_at")))
-        .select("file_name", "named_at", "modified_at", F.floor(micros / F.lit(3_600_000_000)).cast("long").alias("hours_late"))
+        .select("file_name", "named_at", "modified_at", late.cast("long").alias("hours_late"))
     )
