@@ -2,11 +2,14 @@
 
 Shingles are put in one order for all documents, rare ones first.  Two similar sets
 must share a shingle among their first few, so only documents that do are candidates.
-Candidates are gathered in families, each family's sets meet in one task, and there
-pairs pass a length, a positional and a suffix filter before they are verified, once
-each.  Pairs already known to be connected are skipped, so a group of thousands of
-near copies needs about one check a member instead of all pairs.  A family too large
-for one task is cut in blocks, and every two blocks meet in a task of their own.
+A pair of candidates must pass three filters before its texts meet in a task and are
+compared: the sets' lengths, the place of their first common shingle, and a lower bound
+on how many shingles only one of them has.
+
+Thousands of near copies would be millions of pairs.  So each shingle first names one
+of its sets as hub, and every set is compared with the hub most like it.  Sets linked so
+are one component.  Only pairs of different components are then left to join, and of
+those none is skipped.
 
 Documents with equal sets are one node of the graph.  NULL and empty texts have no
 shingles and are linked with nothing.  A component is named by its smallest document
@@ -16,13 +19,13 @@ and sets are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tradesift.llm.bloom import build_filter, filter_bits, possibly_in
 from tradesift.llm.components import connected_components
@@ -30,32 +33,41 @@ from tradesift.llm.tokens import Block, blocks, mix, shingles, words
 from tradesift.session import materialize
 
 #: 16-bit counters of the frequency sketch that gives the common order (16 MB at any input size).
-#: With too few, common shingles pass for rare ones and tie unlike documents into large families.
+#: With too few, common shingles pass for rare ones and make candidates of unlike documents.
 COUNTERS = 1 << 23
 #: Where a counter stops.
 MOST = 2**16 - 1
-#: Shingles of the sets that one block of a family may hold.
-FAMILY_SHINGLES = 4_000_000
+#: How many times sets are compared with hubs, other ones each time, before all pairs left are joined.
+HUB_ROUNDS = 2
+#: Partners of one set that are compared with it in one task.
+PARTNERS = 200
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of a block's texts, text by text and in order, and where each text's begin."""
     found, owner = shingles(words(block), size)
-    order = np.lexsort((found, owner))
-    found, owner = found[order], owner[order]
+    if len(owner) and (owner[1:] < owner[:-1]).any():  # texts of few words come last
+        order = np.argsort(owner, kind="stable")
+        found, owner = found[order], owner[order]
+    _sort_each(found, np.searchsorted(owner, np.arange(len(block) + 1)))
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     return found[new], np.searchsorted(owner[new], np.arange(len(block) + 1))
 
 
+def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        values[start:end].sort()
+
+
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many documents the shingles of each counter occur, capped at the counter's range."""
+    """How often the shingles of each counter occur, capped at the counter's range."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                found, _ = shingle_sets(block, size)
+                found, _ = shingles(words(block), size)
                 np.add.at(counts, (found & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
         yield from _parts(np.minimum(counts, MOST).astype(np.uint16))
 
@@ -87,7 +99,7 @@ def _prefix(n: np.ndarray | int, percent: int):
 
 
 def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, the hash of its set, and its rarest shingles."""
+    """Each document's number of shingles, the hash of its set, its parity bits and its rarest shingles."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,22 +107,50 @@ def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for block in blocks(batch.column("text")):
                 found, bounds = shingle_sets(block, size)
                 n = np.diff(bounds)
-                owner = np.repeat(np.arange(len(n)), n)
-                rarity = counts.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
-                order = np.lexsort((found, rarity, owner))
-                first = np.arange(len(found)) - bounds[owner] < _prefix(n, percent)[owner]
+                # The shingle's count above 48 bits of its hash: a name that sorts rare shingles first.
+                names = counts.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
+                names = (names << np.uint64(48)) | (found >> np.uint64(16))
+                _sort_each(names, bounds)
+                first = np.arange(len(found)) - np.repeat(bounds[:-1], n) < np.repeat(_prefix(n, percent), n)
                 kept = np.append(0, np.cumsum(first))[bounds]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(block.first, len(block)),
                         pa.array(n),
                         pa.array(set_hashes(found, bounds).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(found[order][first].view(np.int64))),
+                        pa.array(parity_bits(found, bounds), pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(names[first].view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "node", "prefix"],
+                    names=["doc_id", "n_shingles", "node", "parity", "prefix"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(described, "doc_id long, n_shingles long, node long, prefix array<long>")
+    schema = "doc_id long, n_shingles long, node long, parity binary, prefix array<long>"
+    return docs.select("doc_id", "text").mapInArrow(described, schema)
+
+
+def parity_bits(found: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles falls on each bit; a set has one to two bits a shingle."""
+    n = np.diff(bounds)
+    bits = np.array([max(64, 1 << max(0, k - 1).bit_length()) for k in n.tolist()], np.int64)
+    starts = np.append(0, np.cumsum(bits))
+    at = np.repeat(starts[:-1], n) + (found & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return [packed[i:j] for i, j in zip((starts[:-1] >> 3).tolist(), (starts[1:] >> 3).tolist())]
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """At least so many shingles are in only one of two sets with these parity bits."""
+    if len(x) > len(y):
+        x, y = y, x
+    while len(x) < len(y):  # halves laid over each other are the parity of half as many bits
+        half = len(y) // 2
+        y = (int.from_bytes(y[:half]) ^ int.from_bytes(y[half:])).to_bytes(half)
+    return (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
+
+
+@F.arrow_udf(LongType())
+def _least_differences(x: pa.Array, y: pa.Array) -> pa.Array:
+    return pa.array(map(least_difference, x.to_pylist(), y.to_pylist()), pa.int64())
 
 
 def set_hashes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -136,120 +176,120 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of similar sets that connect every component."""
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
-    n = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    repeated = build_filter(entries.select("shingle"), filter_bits(n), repeated=True)
-    entries = materialize(entries.where(possibly_in(repeated, F.col("shingle"), entries)).distinct(), "shared-shingles")
-    hubs = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    families = connected_components(entries.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-
-    # One document for each set that has a candidate; only their texts are shuffled.
-    members = materialize(
-        nodes.join(families, "node").groupBy("node", "component").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "families"
-    )
-    wanted = build_filter(members.select("doc_id"), filter_bits(members.count()))
-    texts = docs.select("doc_id", "text").where(possibly_in(wanted, F.col("doc_id"), docs) | F.col("doc_id").isNull())
-    own = members.select(F.col("doc_id").alias("member_id"), "component", "node")
-    sets = texts.join(own, F.col("doc_id").eqNullSafe(F.col("member_id"))).select("component", "node", "text").mapInArrow(
-        _packed_sets(size), "component long, node long, shingles binary"
-    )
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    meetings = (
-        sets.join(sizes, "component")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(others))
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "shingles")
-    )
-    keys = ["component", "i", "j"]
-    return meetings.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_linked(percent), "a long, b long")
+    entries = _shared_shingles(nodes)
+    own = nodes.join(entries.select("node").distinct(), "node", "left_semi")
+    sets = materialize(own.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "candidate-sets")
+    links = None
+    for turn in range(HUB_ROUNDS + 1):
+        grouped = entries.withColumn("component", F.col("node"))
+        if links is not None:
+            known = connected_components(links).withColumnRenamed("component", "known")
+            grouped = entries.join(known, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
+        grouped = _undecided(grouped)
+        if turn < HUB_ROUNDS:
+            pairs = _filtered(_hub_pairs(grouped, turn), sets, percent)
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+        else:
+            pairs = _filtered(_other_pairs(grouped), sets, percent).select("a", "b")
+        found = materialize(_verified(docs, materialize(pairs, "candidate-pairs"), sets, size, percent), "similar-sets")
+        links = found if links is None else links.unionByName(found)
+    return links
+
+
+def _shared_shingles(nodes: DataFrame) -> DataFrame:
+    """``(shingle, node, n, at)``: the sets' rarest shingles and their places, where more than one set may have them."""
+    found = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
+    total = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    repeated = build_filter(found.select("shingle"), filter_bits(total), repeated=True)
+    return materialize(found.where(possibly_in(repeated, F.col("shingle"), found)).distinct(), "shared-shingles")
+
+
+def _undecided(entries: DataFrame) -> DataFrame:
+    """Entries of shingles that occur in several components, with the component that has most of them."""
+    sizes = entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    mains = sizes.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+    several = mains.where("components > 1").select("shingle", F.col("main.component").alias("main"))
+    return materialize(entries.join(several, "shingle"), "undecided-shingles")
+
+
+def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """Every set with one set of another component for each of its shingles.
+
+    They may share earlier shingles with other hubs, so the places say nothing here.
+    """
+    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "n", "component")).alias("hub")
+    pairs = entries.join(entries.groupBy("shingle").agg(hub), "shingle").where("component <> hub.component")
+    return pairs.selectExpr("node AS a", "hub.node AS b", "n AS n_a", "hub.n AS n_b", "0 AS at_a", "0 AS at_b")
 
 
-def _packed_sets(size: int):
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                found, bounds = shingle_sets(block, size)
-                # A repeated document id brings other texts along; they are not the set that was asked for.
-                node = batch.column("node").slice(block.first, len(block))
-                right = set_hashes(found, bounds).view(np.int64) == node.to_numpy()
-                rows = [found[bounds[i] : bounds[i + 1]].tobytes() for i in np.flatnonzero(right)]
-                component = batch.column("component").slice(block.first, len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [component.filter(pa.array(right)), node.filter(pa.array(right)), pa.array(rows, pa.binary())], names=["component", "node", "shingles"]
-                )
+def _other_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs of sets that share a shingle and are of different components.
 
-    return packed
+    Sets outside a shingle's main component meet all others; those inside never meet.
+    """
+    minor = entries.where("component <> main").selectExpr("shingle", "node AS a", "n AS n_a", "at AS at_a", "component AS component_a")
+    every = entries.selectExpr("shingle", "node AS b", "n AS n_b", "at AS at_b", "component AS component_b", "main")
+    pairs = minor.join(every, "shingle").where("component_a <> component_b AND (component_b = main OR a < b)")
+    swap = F.col("a") > F.col("b")
+    ends = [F.when(swap, F.col(f"{x}b")).otherwise(F.col(f"{x}a")).alias(f"{x}a") for x in ("", "n_", "at_")]
+    ends += [F.when(swap, F.col(f"{x}a")).otherwise(F.col(f"{x}b")).alias(f"{x}b") for x in ("", "n_", "at_")]
+    return pairs.select(*ends)
+
+
+def _needed(percent: int) -> Column:
+    """How many shingles two sets must share."""
+    return F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-9)
+
+
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar, once each, and how many shingles at least are in one of the two only."""
+    near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    once = near.groupBy("a", "b", "n_a", "n_b").agg(F.min("at_a").alias("at_a"), F.min("at_b").alias("at_b"))
+    # Nothing before the first common shingle is shared.
+    early = once.where(F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= _needed(percent))
+    bits = sets.select("node", "parity")
+    both = early.join(bits.toDF("a", "parity_a"), "a").join(bits.toDF("b", "parity_b"), "b")
+    compared = both.withColumn("apart", _least_differences("parity_a", "parity_b"))
+    return compared.where(F.col("n_a") + F.col("n_b") - F.col("apart") >= 2 * _needed(percent)).select("a", "b", "apart")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar.  A set with many partners is compared with them in several tasks."""
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
+    dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    rows = dealt.select("b", "part", F.col("a").alias("node")).unionByName(dealt.select("b", "part", F.col("b").alias("node")).distinct())
+    rows = materialize(rows.join(sets.select("node", F.col("doc_id").alias("member_id")), "node"), "meetings")
+    wanted = build_filter(rows.select("member_id"), filter_bits(rows.count()))
+    texts = docs.select("doc_id", "text").where(possibly_in(wanted, F.col("doc_id"), docs) | F.col("doc_id").isNull())
+    met = texts.join(rows, F.col("doc_id").eqNullSafe(F.col("member_id"))).select("b", "part", "node", "text")
+    order = ["b", "part", F.col("node") != F.col("b")]
+    return met.repartition("b", "part").sortWithinPartitions(*order).mapInArrow(_compared(size, percent), "a long, b long")
 
 
-def _linked(percent: int):
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, members = None, {}
+def _compared(size: int, percent: int):
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, own = None, np.zeros(0, np.uint64)
         for batch in batches:
-            for *now, node, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if now != key:
-                    yield from _rows(similar_pairs(members, percent))
-                    key, members = now, {}
-                members[node] = np.frombuffer(packed, np.uint64)
-        yield from _rows(similar_pairs(members, percent))
-
-    return linked
-
-
-def _rows(pairs: Iterable[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    if pairs := list(pairs):
-        a, b = zip(*pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
-def similar_pairs(members: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """All sets linked by a similarity of ``percent`` or more, each paired with the smallest node of its group."""
-    if len(members) < 2:
-        return
-    names = sorted(members, key=lambda node: len(members[node]))
-    sizes = [len(members[node]) for node in names]
-    _, ids, counts = np.unique(np.concatenate([members[node] for node in names]), return_inverse=True, return_counts=True)
-    ranks = np.empty(len(counts), np.int64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    sets = [np.sort(x) for x in np.split(ranks[ids], np.cumsum(sizes)[:-1])]
-    root = list(range(len(names)))
-    group = [[i] for i in root]
-    # For each shingle, lists of sets that are connected with each other.
-    index: dict[int, list[list[tuple[int, int]]]] = defaultdict(list)
-    for x, own in enumerate(sets):
-        tried = set()
-        for i, rank in enumerate(own[: _prefix(sizes[x], percent)].tolist()):
-            for connected in index[rank]:
-                for y, j in connected:
-                    if root[y] == root[x]:
-                        break
-                    if y in tried or 100 * sizes[y] < percent * sizes[x]:
-                        continue
-                    tried.add(y)
-                    need = -(-percent * (sizes[x] + sizes[y]) // (100 + percent))
-                    if min(sizes[x] - i, sizes[y] - j) < need:  # this is the first shingle that both have
+            hubs, members = (batch.column(c).to_pylist() for c in ("b", "node"))
+            similar = []
+            for block in blocks(batch.column("text")):
+                found, bounds = shingle_sets(block, size)
+                names = set_hashes(found, bounds).view(np.int64).tolist()
+                for k, name in enumerate(names):
+                    b, a = hubs[block.first + k], members[block.first + k]
+                    if name != a:  # another text under a repeated document id
                         continue
-                    if _suffix_bound(own, sets[y]) >= need and len(np.intersect1d(own, sets[y], assume_unique=True)) >= need:
-                        small, large = sorted((root[x], root[y]), key=lambda r: len(group[r]))
-                        for k in group[small]:
-                            root[k] = large
-                        group[large] += group[small]
-                        group[small] = []
-            home = next((connected for connected in index[rank] if root[connected[0][0]] == root[x]), None)
-            if home is None:
-                index[rank].append(home := [])
-            home.append((x, i))
-    for own in group:
-        smallest = min((names[k] for k in own), default=None)
-        yield from ((names[k], smallest) for k in own if names[k] != smallest)
-
-
-def _suffix_bound(x: np.ndarray, y: np.ndarray) -> int:
-    """At most so many elements can be shared, by how many lie on either side of x's middle."""
-    middle = len(x) // 2
-    at = int(np.searchsorted(y, x[middle]))
-    return min(middle, at) + min(len(x) - middle, len(y) - at)
+                    here = found[bounds[k] : bounds[k + 1]]
+                    if a == b:
+                        hub, own = b, here.copy()
+                    elif b == hub:
+                        shared = len(np.intersect1d(here, own, assume_unique=True))
+                        if 100 * shared >= percent * (len(here) + len(own) - shared):
+                            similar.append((a, b))
+            if similar:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*similar)], names=["a", "b"])
+
+    return compared
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
