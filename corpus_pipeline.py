@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.llm import byte_bpe, exact_dedup, line_rules, mixing, shingle_join
+from tradesift.llm.tokens import limit_batches
 from tradesift.session import materialize
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove navigation, clutter and boilerplate lines, and documents that fail the quality rules."""
+    limit_batches(spark)
     cleaned = line_rules.clean_documents(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -27,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return shingle_join.drop_near_duplicates(docs)
 
 
@@ -37,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, ready for training."""
+    limit_batches(spark)
     encoded = byte_bpe.encode(docs.select("doc_id", "source", "lang", "text"), byte_bpe.read_ranks())
     return encoded.select("doc_id", "source", "lang", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 

@@ -36,7 +36,7 @@ QUEUE_BYTES = 1_500_000
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 #: Characters of text split at a time.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -223,6 +223,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
                     rows = batch.slice(first, len(texts))
                     yield rows.append_column(into, pa.array(coder.encode(texts), pa.binary()))
                     texts, first, chars = [], i + 1, 0
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(encoded, schema)
 

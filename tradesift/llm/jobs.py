@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.llm import byte_bpe, disclosure, exact_dedup, line_rules, link_trust, mixing, pitman_yor, repeated_passages, shingle_join, toxic_segments
-
+from tradesift.llm.tokens import limit_batches
 
 #: Hosts and paths that are decided without looking at links.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -19,6 +19,7 @@ def _remainder(doc_id: str, parts: int) -> Column:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 

@@ -32,9 +32,9 @@ from tradesift.llm.components import connected_components
 from tradesift.llm.tokens import Block, blocks, mix, shingles, words
 from tradesift.session import materialize
 
-#: 16-bit counters of the frequency sketch that gives the common order (16 MB at any input size).
+#: 16-bit counters of the frequency sketch that gives the common order (8 MB at any input size).
 #: With too few, common shingles pass for rare ones and make candidates of unlike documents.
-COUNTERS = 1 << 23
+COUNTERS = 1 << 22
 #: Where a counter stops.
 MOST = 2**16 - 1
 #: How many times sets are compared with hubs, other ones each time, before all pairs left are joined.
@@ -69,14 +69,14 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
             for block in blocks(batch.column(0)):
                 found, _ = shingles(words(block), size)
                 np.add.at(counts, (found & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
-        yield from _parts(np.minimum(counts, MOST).astype(np.uint16))
+        yield from _parts(counts)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part, own in zip(*(c.to_pylist() for c in batch.columns)):
                 sums[part * 4096 : (part + 1) * 4096] += np.frombuffer(own, np.uint16)
-        yield from _parts(np.minimum(sums, MOST).astype(np.uint16))
+        yield from _parts(sums)
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(counted, schema).repartition(8, "part").mapInArrow(summed, schema)
@@ -87,10 +87,12 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    full = np.flatnonzero(counts.reshape(-1, 4096).any(axis=1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([counts[k * 4096 : (k + 1) * 4096].tobytes() for k in full], pa.binary())], names=["part", "counts"]
-    )
+    parts = counts.reshape(-1, 4096)
+    full = np.flatnonzero(parts.any(axis=1))
+    for i in range(0, len(full), 128):
+        some = full[i : i + 128]
+        capped = [np.minimum(parts[k], MOST).astype(np.uint16).tobytes() for k in some]
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(capped, pa.binary())], names=["part", "counts"])
 
 
 def _prefix(n: np.ndarray | int, percent: int):

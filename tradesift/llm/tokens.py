@@ -15,8 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-BLOCK = 500_000
+BLOCK = 250_000
+#: Rows of an Arrow batch.  Spark's default suits short rows; as many texts fill tens of megabytes in each of several copies.
+BATCH_ROWS = 2_000
 
 U = np.uint64
 IS_SPACE = np.zeros(256, bool)
@@ -31,6 +34,13 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most ``BATCH_ROWS`` rows for the rest of the session."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
@@ -68,7 +78,9 @@ class Block:
 def blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[Block]:
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = pc.fill_null(texts, b"")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -79,6 +91,7 @@ def blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[Block]:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         yield Block(i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
