@@ -3,8 +3,9 @@
 Explicit rules decide first: a rule names a host and the start of a path, holds for
 the host and its subdomains, and the longest one that fits wins.  All other pages are
 judged by their host.  Trust spreads from hosts with allowed pages along links to the
-hosts they point to; distrust spreads from blocked hosts backwards, to those that point
-at them.  Both are personalised PageRanks over host edges.  A host whose distrust
+hosts they point to; distrust spreads from hosts with blocked pages backwards, to those
+that point at them.  Each blocked page counts by the share of its host's pages that are
+blocked.  Both are personalised PageRanks over host edges.  A host whose distrust
 outweighs its trust is blocked; one that neither reaches is allowed.
 
 Host edges are the absolute links in pages, counted by host pair, and a link each way
@@ -92,11 +93,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every page."""
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = materialize(urls.withColumns({"rule": _matched(rules, None), "ruled": _matched(rules, 0)}), "ruled-urls")
-    whole = [r for r in rules if r[0] == "block" and r[2] == "/"]
-    blocked = _matched(whole, 0).isNotNull() & (F.col("ruled") == "block") if whole else F.lit(False)
-    kind = F.when(F.col("ruled") == "allow", "trust").when(blocked, "distrust")
-    seeds = judged.withColumn("kind", kind).where("kind IS NOT NULL").groupBy("host", "kind").agg(F.count(F.lit(1)).cast("double").alias("mass"))
+    by_host = judged.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), *(F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block")))
+    masses = {"trust": F.col("allow").cast("double"), "distrust": F.col("block") * F.col("block") / F.col("pages")}
+    seeds = by_host.select("host", F.explode(F.create_map(*(c for kind, mass in masses.items() for c in (F.lit(kind), mass)))).alias("kind", "mass")).where("mass > 0")
     scores = materialize(spread_trust(host_edges(pages), seeds), "host-trust")
     found = judged.join(scores, "host", "left").withColumns({k: F.coalesce(k, F.lit(0.0)) for k in ("trust", "distrust")})
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
-    return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust")
+    of_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", of_host).alias("verdict"), "trust", "distrust")
