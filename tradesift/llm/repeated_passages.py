@@ -124,11 +124,17 @@ def _repeated_stretches(keyed: DataFrame) -> DataFrame:
 
 
 def _in_order(parts: list[list[np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Stretches by seed, content and place in the corpus, and which of them repeat the one before."""
+    """Stretches by seed, content and place in the corpus, and which of them repeat the one before.
+
+    Rows equal in id and text have the same stretches, which count once.
+    """
     columns = [np.concatenate(c) for c in zip(*parts)]
     order = np.lexsort(columns[4::-1])
     columns = [c[order] for c in columns]
-    again = np.zeros(len(order), bool)
+    other = np.ones(len(order), bool)
+    other[1:] = np.any([c[1:] != c[:-1] for c in columns[:5]], axis=0)
+    columns = [c[other] for c in columns]
+    again = np.zeros(len(columns[0]), bool)
     again[1:] = (columns[0][1:] == columns[0][:-1]) & (columns[1][1:] == columns[1][:-1])
     return columns, again
 
