@@ -1,19 +1,22 @@
 """Personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.
-Words close to them may reveal them too: if a word hardly occurs without a certain
-address or number, whoever reads the word can tell the address.  The corpus tells how
-strongly: a word discloses a value by the pointwise mutual information of the two, as a
-share of the information that the value itself carries (1: the word never occurs without
-it).  Words beyond the threshold are found as well, and all that is found is replaced by
-the name of its kind.
+Words may reveal them too: if a word hardly occurs in texts without a certain address or
+number, whoever reads the word can tell the address.  The corpus tells how strongly: a
+word discloses a value by the pointwise mutual information of the two, over all texts, as
+a share of the information that the value itself carries (1: no text has the word without
+it).  Words beyond the threshold are found wherever they stand, above all in texts without
+the value, and all that is found is replaced by the name of its kind.
 
 Positions count code points.  NULL counts as the empty text, in which nothing is found.
-Rows with equal id and text get the same result; they count as often as they occur.
+Rows with equal id and text get the same result; they count as often as they occur.  A
+word inside an address is part of that address.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +31,13 @@ PATTERNS = {
 }
 WORD = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
 
-#: Code points on either side of a value in which words are looked at.
-NEARBY = 60
-#: A word must be seen next to a value so often, and disclose so much of it.
+#: A word must share so many texts with a value, and disclose so much of it.
 LEAST_SEEN = 3
 DISCLOSED = 0.95
 
 
-def find(text: Column, pattern: str) -> Column:
-    """All matches from left to right, as structs of start, end and value."""
+def find(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All matches with a wanted value from left to right, as structs of start, end and value."""
     whole = rf"(?s)\G(.*?)({pattern})"
     gaps, values = (F.regexp_extract_all(text, F.lit(whole), group) for group in (1, 2))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -45,7 +46,8 @@ def find(text: Column, pattern: str) -> Column:
         start = so_far["at"] + F.length(one["gap"])
         end = start + F.length(one["value"])
         span = F.struct(start.alias("start"), end.alias("end"), one["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        spans = F.when(wanted(one["value"]), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda end: end["spans"])
@@ -89,49 +91,52 @@ def _values(text: Column) -> Column:
     return F.concat(*(_of_kind(text, kind) for kind in PATTERNS))
 
 
-def _nearby(text: Column, values: Column) -> Column:
-    """Words close to each value, with their places and the value."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
+def _blanked(text: Column, values: Column) -> Column:
+    """The text between two spaces, with spaces in place of each value."""
+    ordered = F.array_sort(F.transform(values, lambda v: F.struct(v["start"].alias("start"), v["end"].alias("end"))))
+
+    def step(so_far: Column, one: Column) -> Column:
+        start, end = F.greatest(so_far["at"], one["start"]), F.greatest(so_far["at"], one["end"])
+        piece = F.concat(F.substring(text, so_far["at"] + 1, start - so_far["at"]), F.repeat(F.lit(" "), end - start))
+        return F.struct(end.alias("at"), F.concat(so_far["out"], F.array(piece)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    blanked = F.aggregate(ordered, start, step, lambda end: F.concat(F.array_join(end["out"], ""), F.substring(text, end["at"] + 1, F.length(text))))
+    return F.concat(F.lit(" "), F.when(F.size(values) > 0, blanked).otherwise(text), F.lit(" "))
+
 
-    def words(span: Column, first: Column, size: Column) -> Column:
-        part = F.substring(padded, first + 1, size)
-        return F.transform(
-            find(part, WORD),
-            lambda word: F.struct(
-                F.lower(word["value"]).alias("term"), (word["start"] + first - 1).alias("start"), (word["end"] + first - 1).alias("end"), span["value"].alias("value")
-            ),
-        )
+def _terms(blanked: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(blanked, F.lit(WORD), 0), F.lower))
 
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        return F.concat(words(span, first, span["start"] + 1 - first), words(span, span["end"], F.lit(NEARBY)))
 
-    return F.flatten(F.transform(values, around))
+def _telling_terms(found: DataFrame) -> DataFrame:
+    """``(term)``: words that disclose some value."""
+    values = found.select(F.explode(F.array_distinct("values.value")).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    values = materialize(values.where(F.col("n_value") >= LEAST_SEEN), "value-counts")
+    # Only values seen often enough meet the words of their texts, and pairs are counted before they are shuffled.
+    holding = found.where(F.size("values") > 0).select(F.explode(F.array_distinct("values.value")).alias("value"), "blanked").join(values, "value")
+    pairs = holding.select("value", "n_value", F.explode(_terms(F.col("blanked"))).alias("term"))
+    together = pairs.groupBy("term", "value", "n_value").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= LEAST_SEEN)
+    words = found.select(F.explode(_terms(F.col("blanked"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    total = float(max(found.count(), 2))
+    shared = F.log(F.col("seen") * total / (F.col("n_term") * F.col("n_value")))
+    return together.join(words, "term").where(shared >= DISCLOSED * F.log(total / F.least("n_value", F.lit(total / 2)))).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, spans)`` for every row: kind, start and end of each finding, by kind and start."""
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
-    found = materialize(keyed.withColumn("values", _values(F.col("text"))).withColumn("near", F.when(F.size("values") > 0, _nearby(F.col("text"), F.col("values")))).drop("text"), "personal-data")
-
-    near = found.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    together = near.groupBy("term", "value").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= LEAST_SEEN)
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    words = materialize(words, "word-counts")
-    values = found.select(F.explode("values.value").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    total = float(max(words.agg(F.sum("n_term")).first()[0] or 0, 2))
-    shared = F.log(F.col("seen") * total / (F.col("n_term") * F.col("n_value")))
-    telling = (
-        together.join(words, "term").join(values, "value").where(shared >= DISCLOSED * F.log(total / F.least("n_value", F.lit(total / 2)))).select("term", "value")
-    )
-    spans = near.join(telling, ["term", "value"]).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    spans = spans.select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "terms")
+    keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text")).withColumn("values", _values(F.col("text")))
+    found = materialize(keyed.select("doc_id", "text_key", "values", _blanked(F.col("text"), F.col("values")).alias("blanked")), "personal-data")
+    telling = materialize(_telling_terms(found), "telling-terms")
+
+    in_texts = found.select("text_key", F.explode(_terms(F.col("blanked"))).alias("term")).join(telling, "term")
+    in_texts = in_texts.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     own = F.transform("values", lambda v: F.struct(v["kind"].alias("kind"), v["start"].alias("start"), v["end"].alias("end")))
-    # A word inside an address is part of that address.
-    free = F.filter("terms", lambda t: ~F.exists("values", lambda v: (t["start"] < v["end"]) & (v["start"] < t["end"])))
-    terms = F.transform(free, lambda t: F.struct(F.lit("term").alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
-    joined = found.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
+    places = find(F.col("blanked"), WORD, lambda word: F.array_contains("terms", F.lower(word)))
+    terms = F.transform(places, lambda t: F.struct(F.lit("term").alias("kind"), (t["start"] - 1).alias("start"), (t["end"] - 1).alias("end")))
+    joined = found.join(in_texts, "text_key", "left")
     return joined.select("doc_id", "text_key", F.when(F.col("terms").isNull(), own).otherwise(F.concat(own, terms)).alias("spans"))
 
 
