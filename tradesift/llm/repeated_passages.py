@@ -10,6 +10,8 @@ leave their task.  Of equal stretches all but the first are removed whole.  Stre
 that share a seed but differ are sorted as suffixes: positions start in buckets of equal
 8-byte strings, and each refinement splits a bucket by the bucket that lies further on,
 reusing the numbers of the step before, until buckets hold equal strings of ``LENGTH``.
+Where a seed has more differing stretches than one task should sort, their strings become
+rows named by hashes, and all tasks together look for the first of each name.
 
 Matches never cross documents.  NULL counts as the empty text.  Rows with equal ids are
 ordered by a hash of their text, and rows that are equal in both get the same result as
@@ -32,7 +34,7 @@ from tradesift.session import materialize
 LENGTH = 100
 SEED = 32
 NO_ID = 2**63 - 1
-#: Bytes of differing stretches that are sorted together.
+#: Bytes of differing stretches that are sorted together; a seed with more is spread over tasks.
 SORTED_BYTES = 2_000_000
 
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
@@ -88,6 +90,11 @@ class Stretches:
         self.start, self.stop = first - offsets[self.text], last - offsets[self.text] + LENGTH
 
 
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches of some seeds and contents, told apart as in ``_split_first``."""
+    yield from _split_first([[c.to_numpy() for c in batch.columns] for batch in batches])
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("place"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
 
@@ -140,20 +147,34 @@ def _in_order(parts: list[list[np.ndarray]]) -> tuple[list[np.ndarray], np.ndarr
 
 
 def _split_first(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Stretches in order; those that repeat an earlier one have a NULL seed."""
     if parts:
         columns, again = _in_order(parts)
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], mask=again), *map(pa.array, columns[1:])], names=_NAMES)
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All stretches of some seeds: repeated ones with a NULL seed, and the first of each content where a seed has several."""
-    parts = [[c.to_numpy() for c in batch.columns] for batch in batches]
-    if parts:
-        columns, again = _in_order(parts)
-        seed = columns[0]
-        _, ids = np.unique(seed, return_inverse=True)
-        told = again | (np.bincount(ids, weights=~again)[ids] > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(seed[told], mask=again[told]), *(pa.array(c[told]) for c in columns[1:])], names=_NAMES)
+def _string_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each string of ``LENGTH`` bytes in the slices, with a hash of it and its place."""
+    for batch in batches:
+        for block in blocks(batch.column("slice")):
+            names = mix(_grams(block.data))
+            for offset in (8, 16, 32, LENGTH - 64):
+                names = _further(names, offset) if len(names) > offset else names
+            sizes = np.diff(block.offsets)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(owner)) - block.offsets[owner]
+            whole = np.flatnonzero(at <= sizes[owner] - LENGTH)
+            row = owner[whole] + block.first
+            seed, place, key, start = (batch.column(c).to_numpy()[row] for c in ("seed", "place", "text_key", "start"))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seed, names[whole].view(np.int64), place, key, start + at[whole])], names=["seed", "name", "place", "text_key", "start"])
+
+
+def _later_strings(slices: DataFrame) -> DataFrame:
+    """Spans of the strings that started before in a slice with the same seed."""
+    strings = materialize(slices.mapInArrow(_string_names, "seed long, name long, place long, text_key long, start long"), "strings")
+    at = F.struct("place", "text_key", "start")
+    first = strings.groupBy("seed", "name").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return strings.join(first, ["seed", "name"]).where(at != F.col("first")).select("place", "text_key", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
 def repeated_strings(slices: list[bytes]) -> list[np.ndarray]:
@@ -213,17 +234,27 @@ def _with_texts(keyed: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFram
     return keyed.where(may_have).join(lists, ["place", "text_key"], "left"), keyed.where(~may_have)
 
 
+def _slices(keyed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The bytes of each stretch, once for rows equal in id and text."""
+    texts, _ = _with_texts(keyed, stretches.select("place", "text_key", "seed", "start", "stop"))
+    spans = texts.select("place", "text_key", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), F.explode("spans").alias("s"))
+    piece = F.substring("bytes", F.col("s.start").cast("int") + 1, (F.col("s.stop") - F.col("s.start")).cast("int"))
+    return spans.select("s.seed", "place", "text_key", "s.start", piece.alias("slice")).distinct()
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept`` holds the remaining bytes."""
     keyed = _keyed(docs)
     stretches = materialize(_repeated_stretches(keyed), "stretches")
-    compared = materialize(stretches.where("seed IS NOT NULL").repartition("seed").mapInArrow(_compared, SPANS), "compared-stretches")
-
-    differing, _ = _with_texts(keyed, compared.where("seed IS NOT NULL").select("place", "text_key", "seed", "start", "stop"))
-    slices = differing.select("place", "text_key", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), F.explode("spans").alias("s")).select(
-        "s.seed", "place", "text_key", "s.start", F.substring("bytes", F.col("s.start").cast("int") + 1, (F.col("s.stop") - F.col("s.start")).cast("int")).alias("slice")
-    )
-    sorted_spans = slices.distinct().repartition("seed").sortWithinPartitions("seed").mapInArrow(_sorted_suffixes, "place long, text_key long, start long, stop long")
+    # A task has let through one stretch of each content, so no content has many rows here.
+    compared = materialize(stretches.where("seed IS NOT NULL").repartition("seed", "content").mapInArrow(_compared, SPANS), "compared-stretches")
+    sizes = compared.where("seed IS NOT NULL").groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("stop") - F.col("start")).alias("bytes"))
+    sizes = materialize(sizes.where("n > 1").select("seed", (F.col("bytes") > SORTED_BYTES).alias("large")), "seed-sizes")
+    differing = compared.join(sizes, "seed")
+    few = _slices(keyed, differing.where("NOT large")).repartition("seed").sortWithinPartitions("seed")
+    sorted_spans = few.mapInArrow(_sorted_suffixes, "place long, text_key long, start long, stop long")
+    if not sizes.where("large").isEmpty():
+        sorted_spans = sorted_spans.unionByName(_later_strings(_slices(keyed, differing.where("large"))))
 
     columns = ["place", "text_key", "start", "stop"]
     known = stretches.where("seed IS NULL").select(*columns).unionByName(compared.where("seed IS NULL").select(*columns))
