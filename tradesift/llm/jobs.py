@@ -5,12 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.llm import byte_bpe, disclosure, exact_dedup, line_rules, link_trust, mixing, pitman_yor, repeated_passages, shingle_join, toxic_segments
+from tradesift.llm import (
+    byte_bpe,
+    disclosure,
+    exact_dedup,
+    line_rules,
+    link_trust,
+    mixing,
+    packed_ids,
+    pitman_yor,
+    repeated_passages,
+    shingle_join,
+    term_scan,
+    toxic_segments,
+    word_bpe,
+)
 from tradesift.llm.tokens import limit_batches
+from tradesift.session import fresh_folder, materialize
 
 #: Hosts and paths that are decided without looking at links.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 TOXIC_FROM = 0.3
+#: Closes each document in files of token ids.
+END_ID = 2
 
 
 def _remainder(doc_id: str, parts: int) -> Column:
@@ -98,6 +115,21 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))
 
 
+def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to bit-packed files and describe each document as the files have it."""
+    path = word_bpe.tokenizer_path()
+    encoded = materialize(word_bpe.encode_packed(documents(spark, tables_dir), path, END_ID), "encoded-documents")
+    bits = packed_ids.width_of(word_bpe.vocabulary_size(path))
+    files = materialize(packed_ids.write_packed(encoded, fresh_folder(spark, "token-ids"), bits), "token-id-files")
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
+    return packed_ids.read_packed(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, to judge how much of it the corpus gives away."""
+    return term_scan.rank_documents(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
 def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
