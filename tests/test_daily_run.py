@@ -6,9 +6,15 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import normalise
+from tradesift import jobs
+from tradesift.functions.staging import stage
+from tradesift.operators import marts
 from tradesift.plans import build, ingest
-from tradesift.schema import MESSAGE_SCHEMA
+from tradesift.schema import VALID_COLUMNS
+from tradesift.sources import inbox
 from tradesift.sources.store import TableStore
 
 NOW, AS_OF = "2026-12-01 07:00:00", "2026-12-01"
@@ -24,19 +30,15 @@ def _line(trade_id: str, **changes) -> str:
 
 
 @pytest.fixture
-def run(spark, data_root, tmp_path):
-    audit = spark.read.parquet(f"{data_root}/sf0.001/rejection_log.parquet").limit(0)
-    current = spark.read.parquet(f"{data_root}/sf0.001/current_trades.parquet").limit(0)
-    history = spark.createDataFrame([], MESSAGE_SCHEMA)
-
-    def once(files: dict[str, list[str]]):
-        store = TableStore(spark, str(tmp_path / "store"), bases={build.AUDIT_TABLE: audit, build.CURRENT_TABLE: current}, schemas=ingest.STORE_SCHEMAS)
+def run(spark, tmp_path):
+    def once(files: dict[str, list[str]], now: str = NOW):
+        store = TableStore(spark, str(tmp_path / "store"), schemas=build.STORE_SCHEMAS)
         at = dt.datetime(2026, 12, 1, 6)
         listing = spark.createDataFrame([(n, n, 1, at) for n in files], "file_name string, file_path string, size_bytes long, modified_at timestamp_ntz")
-        lines = [(n, k, x) for n, own in files.items() for k, x in enumerate(own, 1)]
-        error = None
+        rows = [(n, k, x) for n, own in files.items() for k, x in enumerate(own, 1)]
+        error, lines = None, spark.createDataFrame(rows, "file_name string, line_no long, line_text string")
         try:
-            build.daily_run(store, listing, spark.createDataFrame(lines, "file_name string, line_no long, line_text string"), history, NOW, AS_OF)
+            build.daily_run(store, listing, lines, now, AS_OF)
         except build.DailyRunFailed as failed:
             error = failed
         return {r.trade_id for r in store.read(build.CURRENT_TABLE).collect()}, error, store
@@ -53,13 +55,55 @@ def test_later_runs_keep_what_earlier_ones_loaded(run):
     assert store.read(build.REPORT_TABLE).where("step = 'load'").count() == 3
 
 
-def test_a_value_that_does_not_convert_fails_every_run(run):
+def test_a_value_that_does_not_convert_is_reported_once_and_the_rest_is_built(run):
     files = {"trades_20261130T100000000001.jsonl": [_line("T1"), _line("T2", notional="abc")]}
-    for _ in range(2):
-        trades, error, _ = run(files)
-        assert trades == set() and "notional" in str(error)
+    trades, error, _ = run(files)
+    assert trades == {"T1", "T2"} and "notional" in str(error)
+    trades, error, _ = run(files)
+    assert trades == {"T1", "T2"} and [step for step, *_ in error.steps] == ["checks"]  # the missing notional stays
+
+
+def test_a_stop_between_loading_and_building_loses_nothing(run, monkeypatch):
+    files = {"trades_20261130T100000000001.jsonl": [_line("T1")]}
+
+    def stopped(store):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(build, "stage_new_messages", stopped)
+        run(files)
+    trades, error, store = run(files | {"trades_20261130T110000000001.jsonl": [_line("T2")]}, "2026-12-02 07:00:00")
+    assert trades == {"T1", "T2"} and error is None
+    arrived = {r.trade_id: str(r.loaded_at) for r in store.read(build.MESSAGE_TABLE).collect()}
+    assert arrived == {"T1": NOW, "T2": "2026-12-02 07:00:00"}
+
+
+def test_each_loaded_batch_is_typed_once(run):
+    files = {}
+    for k in range(3):
+        files[f"trades_20261130T10000000000{k}.jsonl"] = [_line(f"T{k}")]
+        _, _, store = run(files)
+    assert store.read(build.MESSAGE_TABLE).count() == 3
+    assert store.unprocessed(ingest.RAW_TABLE, build.MESSAGE_TABLE) == (None, "")
 
 
 def test_a_quarantined_file_is_reported_after_the_others_are_built(run):
     trades, error, _ = run({"trades_20261130T100000000001.jsonl": [_line("T1")], "trades_20261130T110000000001.jsonl": ["{broken"]})
     assert trades == {"T1"} and "trades_20261130T110000000001.jsonl" in str(error)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_five_mornings_end_with_one_build_over_everything(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    listing, lines, manifest = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("inbox_files", "feed_lines", "load_manifest"))
+    messages = spark.read.parquet(f"{d}/trade_messages.parquet")
+    before = dt.datetime(1970, 1, 1)
+    for day in jobs.RUN_DAYS:
+        now = dt.datetime.fromisoformat(f"{day} 07:00:00")
+        arrived = listing.where((F.col("modified_at") > before) & (F.col("modified_at") <= now))
+        messages = messages.unionByName(stage(inbox.load_raw_messages(arrived, lines, manifest, now), strict=False))
+        before = now
+    want = marts.valid_trades(messages, "2027-01-02 07:00:00", "2027-01-02")
+    got = jobs.consecutive_daily_runs(spark, d)
+    assert got.columns == VALID_COLUMNS
+    assert normalise(got.collect()) == normalise(want.select(*VALID_COLUMNS).collect())

@@ -14,7 +14,6 @@ from tradesift.functions.json_lines import judged_lines
 from tradesift.functions.labels import compact_money_label, percent_legend
 from tradesift.functions.staging import stage, uncastable_values
 from tradesift.sources import inbox
-from tradesift.sources.files import list_inbox, read_inbox_text
 
 
 def python_verdict(line: str) -> str:
@@ -111,28 +110,6 @@ def test_percent_legend_rounds_half_even(spark):
     assert [r[0] for r in df.select(percent_legend("Active", F.col("p"))).collect()] == ["Active (62%)", "Active (4%)"]
 
 
-def test_inbox_files_read_from_disk(spark, tmp_path):
-    # Made-up inbox: a good file, its gzipped copy, a broken file, an empty file and a note.
-    good = '{"trade_id":"A","version":1}\n\n{"trade_id":"B","version":1}\n'
-    (tmp_path / "trades_a.jsonl").write_text(good)
-    with gzip.open(tmp_path / "trades_b.jsonl.gz", "wt") as fh:
-        fh.write(good)
-    (tmp_path / "trades_c.jsonl").write_text('{"trade_id":"C"}\n{"trade_id": oops}\n')
-    (tmp_path / "trades_d.jsonl").write_text("")
-    (tmp_path / "notes.txt").write_text("not json\n")
-    lines = read_inbox_text(spark, str(tmp_path))
-    listing = list_inbox(spark, str(tmp_path))
-    report = {r.file_name: (r.status, r.rows_parsed, r.rows_loaded) for r in inbox.file_load_report(listing, lines).collect()}
-    assert report == {
-        "trades_a.jsonl": ("LOADED", 2, 2),
-        "trades_c.jsonl": ("QUARANTINED", 2, 0),
-        "trades_d.jsonl": ("LOADED", 0, 0),
-    }
-    a = sorted((r.line_no, r.line_text) for r in lines.where(F.col("file_name") == "trades_a.jsonl").collect())
-    b = sorted((r.line_no, r.line_text) for r in lines.where(F.col("file_name") == "trades_b.jsonl.gz").collect())
-    assert a == b and len(a) == 3
-
-
 def test_expand_copies_spreads_chunks_and_keeps_every_copy(spark):
     from tradesift.operators.classify import expand_copies
 

@@ -2,7 +2,10 @@
 
     python -m tradesift list
     python -m tradesift <job> <tables_dir> [--show N] [--out PATH]
+    python -m tradesift run <store_dir> <inbox_dir> [--at TIME]
 
+``run`` is the daily run: it loads the inbox folder's new files into the store's lasting tables,
+builds, checks and sweeps, and exits with an error that names what failed.
 ``--out`` writes the result as Parquet; otherwise the first N rows are shown.
 Jobs that publish or append use ``spark.tradesift.warehouse`` (or the
 session's ``spark.checkpoint.dir``) as their shared folder.
@@ -11,10 +14,13 @@ session's ``spark.checkpoint.dir``) as their shared folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from tradesift import jobs
+from tradesift.plans import build
 from tradesift.session import build_session
+from tradesift.sources.store import TableStore
 
 
 def available_jobs() -> dict:
@@ -31,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tradesift")
     parser.add_argument("job")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("inbox_dir", nargs="?")
+    parser.add_argument("--at", help="time of the run (UTC), now by default")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
     parser.add_argument("--master")
@@ -40,6 +48,11 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in sorted(catalog.items()):
             print(f"{name:32s} {(inspect.getdoc(fn) or '').splitlines()[0]}")
         return
+    if args.job == "run" and args.inbox_dir:
+        now = dt.datetime.fromisoformat(args.at) if args.at else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        store = TableStore(build_session("tradesift-run", master=args.master), args.tables_dir, schemas=build.STORE_SCHEMAS)
+        build.daily_folder_run(store, args.inbox_dir, now, now.date()).show(truncate=False)
+        return
     if args.job not in catalog or not args.tables_dir:
         parser.error("give a job name from 'list' and a tables folder")
     spark = build_session(f"tradesift-{args.job}", master=args.master)

@@ -25,6 +25,7 @@ from tradesift.sources.tables import read_table
 
 RUN_TIME = "2027-01-01 07:00:00"
 RUN_DATE = "2027-01-01"
+RUN_DAYS = ["2026-12-29", "2026-12-30", "2026-12-31", "2027-01-01", "2027-01-02"]
 LAST_BUILD = "2026-12-31 07:00:00"
 ALERT_TIME = "2026-12-31 07:30:00"
 HISTORY_START = "2026-07-01"
@@ -74,6 +75,16 @@ def store_for(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, purpose), bases=bases, schemas=ingest.STORE_SCHEMAS)
 
 
+def _lasting_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
+    """Tables for daily runs that build on each other, starting from the message history, manifest and audit log."""
+    bases = {
+        build.MESSAGE_TABLE: _messages(spark, tables_dir),
+        build.AUDIT_TABLE: read_table(spark, tables_dir, "rejection_log"),
+        ingest.MANIFEST_TABLE: read_table(spark, tables_dir, "load_manifest"),
+    }
+    return TableStore(spark, fresh_folder(spark, purpose), bases=bases, schemas=build.STORE_SCHEMAS)
+
+
 def valid_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current-state table and publish it as one snapshot."""
     store = store_for(spark, tables_dir, "valid_trades")
@@ -137,8 +148,20 @@ def gated_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point over the inbox and the published tables: one report row per step, or an error that names the failed ones."""
     listing, lines, _ = _inbox_tables(spark, tables_dir)
-    store = store_for(spark, tables_dir, "daily_run")
-    return build.daily_run(store, listing, lines, _messages(spark, tables_dir), RUN_TIME, RUN_DATE)
+    return build.daily_run(_lasting_store(spark, tables_dir, "daily_run"), listing, lines, RUN_TIME, RUN_DATE)
+
+
+def consecutive_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-state table after five mornings' runs over the same tables, each loading what had arrived by then."""
+    listing, lines, _ = _inbox_tables(spark, tables_dir)
+    store = _lasting_store(spark, tables_dir, "consecutive_daily_runs")
+    for day in RUN_DAYS:
+        now = f"{day} 07:00:00"
+        try:
+            build.daily_run(store, listing.where(F.col("modified_at") <= marts.ts_literal(now)), lines, now, day)
+        except build.DailyRunFailed as failed:  # as a scheduler would: report it, and run again tomorrow
+            print(f"daily run of {day}: {failed}")
+    return store.read(build.CURRENT_TABLE)
 
 
 def archive_old_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tradesift.schema import (
     SUPERSEDED,
     VALID_CURRENT,
 )
-from tradesift.sources.inbox import NAME_DAY_PATTERN, select_inbox_files
+from tradesift.sources.inbox import NAME_DAY_PATTERN, picked_files
 
 # Relative accuracy of approximate percentiles: 1 / 10,000 of the group size.
 PERCENTILE_ACCURACY = 10_000
@@ -243,7 +243,7 @@ def redelivered_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
     the smallest-named file of its group, so a hash collision cannot report a
     false match and no pairs within a group are formed.
     """
-    picked = select_inbox_files(listing).select("file_name")
+    picked = picked_files(listing).select("file_name")
     text = F.regexp_replace("line_text", r"\r\z", "")
     l = lines.join(picked, "file_name", "left_semi").select("file_name", "line_no", text.alias("t"))
     h1 = F.xxhash64(F.col("line_no"), F.col("t"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesift.functions.staging import stage, uncastable_values
 from tradesift.operators import checks
 from tradesift.operators.classify import classify_groups, expand_copies, message_groups, weighted_dispositions
 from tradesift.operators.marts import (
@@ -24,14 +25,19 @@ from tradesift.operators.marts import (
     rejected_from_classified,
     valid_from_classified,
 )
-from tradesift.schema import AUDIT_COLUMNS, MESSAGE_COLUMNS, VALID_COLUMNS
+from tradesift.plans import ingest
+from tradesift.schema import AUDIT_COLUMNS, AUDIT_SCHEMA, MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS, VALID_SCHEMA
 from tradesift.sources.store import PendingBatch, TableStore, is_empty
 
+MESSAGE_TABLE = "trade_messages"
 CURRENT_TABLE = "current_trades"
 AUDIT_TABLE = "rejection_log"
 ARCHIVE_TABLE = "rejection_archive"
 WORK_TABLE = "_work_classified"
 
+#: Schemas of the tables that a new store starts without.
+STORE_SCHEMAS = ingest.STORE_SCHEMAS | {MESSAGE_TABLE: MESSAGE_SCHEMA, CURRENT_TABLE: VALID_SCHEMA, AUDIT_TABLE: AUDIT_SCHEMA}
+
 
 def audit_keys(store: TableStore) -> DataFrame:
     """Keys already logged: the live log plus the archive, so archived keys stay visible."""
@@ -146,8 +152,6 @@ def cluster_by_trade(store: TableStore, table: str, partitions: int) -> DataFram
 # --- the daily run ------------------------------------------------------------
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
-
-
 REPORT_TABLE = "run_reports"
 
 
@@ -159,20 +163,42 @@ class DailyRunFailed(RuntimeError):
         self.steps = steps
 
 
-def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, history: DataFrame, now, as_of) -> DataFrame:
-    """Load, stage, build, check and sweep; one report row per step.
+def stage_new_messages(store: TableStore) -> dict[str, int]:
+    """Type the raw rows loaded since the last staging, once, into the lasting message table.
+
+    A value that does not convert becomes NULL, so its message still counts.  Returns
+    how many values of each field that happened to.
+    """
+    raw, tag = store.unprocessed(ingest.RAW_TABLE, MESSAGE_TABLE)
+    if raw is None:
+        return {}
+    store.append(MESSAGE_TABLE, stage(raw, strict=False).select(*MESSAGE_COLUMNS), tag=tag)
+    return {r.field: r["count"] for r in uncastable_values(raw).groupBy("field").count().collect()}
+
 
-    The build covers ``history`` and every message that this store has ever
-    loaded, so a run without new files publishes what the one before it did,
-    and a run that stopped after loading loses nothing.  A quarantined file is
-    reported and the others still load.  A loaded value that does not convert
-    stops each run before the build until it is dealt with.  The checks run
-    after publication and gate the expiry sweep.
+def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, now, as_of) -> DataFrame:
+    """Load, stage, build, check and sweep over tables that last; one report row per step.
 
-    The report is stored in any case.  If a step failed, the run then raises
+    The store's message table holds every message received so far (its base is the history
+    from before the first run).  Each run adds what it loads and builds from the whole
+    table, so a run without new files publishes what the one before it did.  Staging follows
+    the commit log: if a run stops after loading, the next one stages and builds its messages too.
+
+    A quarantined file, or a value that does not convert, is reported by the run that meets
+    it, and all else is still loaded and built.  The checks run after publication and gate the
+    expiry sweep.  The report is stored in any case.  If a step failed, the run then raises
     ``DailyRunFailed``, so that a scheduler sees it.
     """
-    steps = _daily_steps(store, listing, lines, history, now, as_of)
+    return _after_load(store, ingest.load_inbox(store, listing, lines, now), now, as_of)
+
+
+def daily_folder_run(store: TableStore, folder: str, now, as_of) -> DataFrame:
+    """``daily_run`` over a folder of message files."""
+    return _after_load(store, ingest.load_folder(store, folder, now), now, as_of)
+
+
+def _after_load(store: TableStore, loaded: ingest.LoadResult, now, as_of) -> DataFrame:
+    steps = _daily_steps(store, loaded, now, as_of)
     report = store.read_batch(store.append(REPORT_TABLE, store.spark.createDataFrame(steps, REPORT_SCHEMA)))
     failed = [s for s in steps if s[1] == "FAIL"]
     if failed:
@@ -180,23 +206,15 @@ def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, history:
     return report
 
 
-def _daily_steps(store: TableStore, listing: DataFrame, lines: DataFrame, history: DataFrame, now, as_of) -> list[tuple]:
-    from tradesift.functions.staging import stage, uncastable_values
-    from tradesift.plans import ingest
-
-    steps = []
-    loaded = ingest.load_inbox(store, listing, lines, now)
-    steps.append(("load", "FAIL" if loaded.quarantined else "PASS", loaded.report.count(), ", ".join(loaded.quarantined)))
-    raw = store.read(ingest.RAW_TABLE)
-    bad = {r.field: r["count"] for r in uncastable_values(raw).groupBy("field").count().collect()}
-    if bad:
-        return [*steps, ("stage", "FAIL", sum(bad.values()), "values do not convert in: " + ", ".join(sorted(bad)))]
-    staged = stage(raw, strict=True)
-    steps.append(("stage", "PASS", staged.count(), ""))
-    all_messages = history.select(*MESSAGE_COLUMNS).unionByName(staged.select(*MESSAGE_COLUMNS))
-    result = build_marts(store, all_messages, now, as_of)
+def _daily_steps(store: TableStore, loaded: ingest.LoadResult, now, as_of) -> list[tuple]:
+    steps = [("load", "FAIL" if loaded.quarantined else "PASS", loaded.report.count(), ", ".join(loaded.quarantined))]
+    bad = stage_new_messages(store)
+    detail = "values do not convert in: " + ", ".join(sorted(bad)) if bad else ""
+    steps.append(("stage", "FAIL" if bad else "PASS", sum(bad.values()), detail))
+    messages = store.read(MESSAGE_TABLE)
+    result = build_marts(store, messages, now, as_of)
     steps.append(("build", "PASS", result.current.count(), f"{result.appended.count()} audit rows appended"))
-    gate = gated_expiry(store, all_messages, result.classified, as_of)
+    gate = gated_expiry(store, messages, result.classified, as_of)
     steps.append(("checks", "FAIL" if gate.failed else "PASS", len(gate.failed), ", ".join(gate.failed)))
     steps.append(("expire", "SKIPPED" if gate.failed else "PASS", gate.current.count(), ""))
     return steps

@@ -16,8 +16,12 @@ from pyspark.sql import types as T
 
 from tradesift.operators.marts import ts_literal
 from tradesift.sources import inbox
+from tradesift.sources.files import list_inbox, read_lines
 from tradesift.sources.store import TableStore, is_empty
-from tradesift.schema import LOADED, QUARANTINED
+from tradesift.schema import INBOX_SUFFIX, LOADED, QUARANTINED
+
+#: Message files in a folder; gzipped ones are read as they are.
+FOLDER_SUFFIXES = (INBOX_SUFFIX, INBOX_SUFFIX + ".gz")
 
 RAW_TABLE = "raw_messages"
 MANIFEST_TABLE = "load_manifest"
@@ -62,14 +66,14 @@ class LoadResult:
         return self
 
 
-def load_inbox(store: TableStore, listing: DataFrame, lines: DataFrame, now) -> LoadResult:
-    """Load every pending file once; record one manifest row per handled file.
+def load_inbox(store: TableStore, listing: DataFrame, lines: DataFrame, now, suffixes: tuple[str, ...] = (INBOX_SUFFIX,)) -> LoadResult:
+    """Load every pending file once; record one manifest row per handled file, files without lines included.
 
     Returns the manifest rows of this run.  Call ``raise_for_quarantine`` to
     fail loudly after the other files have loaded.
     """
     manifest = store.read(MANIFEST_TABLE)
-    pending = inbox.pending_inbox_files(listing, manifest)
+    pending = inbox.pending_inbox_files(listing, manifest, suffixes)
     if is_empty(pending):
         return LoadResult(store.spark.createDataFrame([], MANIFEST_SCHEMA), None, [])
     report = inbox.load_report(inbox.file_verdicts(pending, lines)).withColumn("recorded_at", ts_literal(now))
@@ -86,6 +90,17 @@ def load_inbox(store: TableStore, listing: DataFrame, lines: DataFrame, now) ->
     return LoadResult(written, store.read_batch(raw), quarantined)
 
 
+def load_folder(store: TableStore, folder: str, now, suffixes: tuple[str, ...] = FOLDER_SUFFIXES) -> LoadResult:
+    """Load the message files of a folder, plain and gzipped, that no earlier run handled.
+
+    Only those files are read.  Their paths pass through the driver, as the folder's listing does.
+    """
+    listing = list_inbox(store.spark, folder)
+    pending = inbox.pending_inbox_files(listing, store.read(MANIFEST_TABLE), suffixes).select("file_name")
+    paths = [r.file_path for r in listing.join(pending, "file_name", "left_semi").select("file_path").collect()]
+    return load_inbox(store, listing, read_lines(store.spark, paths), now, suffixes)
+
+
 def load_named_file(store: TableStore, listing: DataFrame, lines: DataFrame, file_name: str, now) -> LoadResult:
     """Load one named file, whatever its suffix, bypassing the pattern and the manifest.
 
@@ -110,11 +125,7 @@ def load_named_file(store: TableStore, listing: DataFrame, lines: DataFrame, fil
 
 
 def failed_load(spark, files: list[str]) -> DataFrame:
-    """Raw-table shaped result that fails when read, naming the quarantined files."""
-    message = "quarantined files: " + ", ".join(files)
-    return spark.range(1).select(
-        F.raise_error(F.lit(message)).cast("variant").alias("raw_payload"),
-        F.lit(None).cast("string").alias("source_file_name"),
-        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
+    """Raw-table shaped result that fails when read, by any action, naming the quarantined files."""
+    message = F.lit("quarantined files: " + ", ".join(files))
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in RAW_SCHEMA]
+    return spark.range(1).where(F.when(F.col("id") == 0, F.raise_error(message).cast("boolean"))).select(*nothing)

@@ -13,6 +13,9 @@ very large file does not land in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +26,27 @@ from tradesift.schema import BAD, BLANK, FAILED, GOOD, INBOX_SUFFIX, LOADED, QUA
 # Producer time stamped in a trade file name: trades_YYYYMMDDTHHMMSS...
 NAME_TIME_PATTERN = r"^trades_([0-9]{8}T[0-9]{6})"
 NAME_DAY_PATTERN = r"^trades_([0-9]{8})T"
+# Length of "trades_YYYYMMDD".
+NAME_DAY_LENGTH = 15
+
+
+def picked_files(inbox: DataFrame, suffixes: tuple[str, ...] = (INBOX_SUFFIX,)) -> DataFrame:
+    """Files whose names end in exactly one of ``suffixes``."""
+    return inbox.where(reduce(or_, [F.col("file_name").endswith(suffix) for suffix in suffixes]))
 
 
-def select_inbox_files(inbox: DataFrame, suffix: str = INBOX_SUFFIX) -> DataFrame:
-    """Files ending in exactly ``suffix``, with their 1-based load order by name."""
-    picked = inbox.where(F.col("file_name").endswith(suffix))
-    order = F.row_number().over(Window.orderBy(F.col("file_name")))
-    return picked.select("file_name", "file_path", "size_bytes", "modified_at", order.cast("int").alias("load_order"))
+def select_inbox_files(inbox: DataFrame) -> DataFrame:
+    """Files that a load picks up, with their 1-based load order by name.
+
+    Names are numbered among those with the same beginning (one day's files), and the days'
+    counts are added up, so no task sorts the whole listing.
+    """
+    picked = picked_files(inbox).withColumn("_day", F.left("file_name", F.lit(NAME_DAY_LENGTH)))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = picked.groupBy("_day").agg(F.count(F.lit(1)).alias("_files"))
+    days = days.select("_day", F.coalesce(F.sum("_files").over(earlier), F.lit(0)).alias("_before"))
+    order = F.col("_before") + F.row_number().over(Window.partitionBy("_day").orderBy("file_name"))
+    return picked.join(days, "_day").select("file_name", "file_path", "size_bytes", "modified_at", order.cast("int").alias("load_order"))
 
 
 def manifest_state(manifest: DataFrame) -> DataFrame:
@@ -40,10 +57,10 @@ def manifest_state(manifest: DataFrame) -> DataFrame:
     )
 
 
-def pending_inbox_files(inbox: DataFrame, manifest: DataFrame) -> DataFrame:
+def pending_inbox_files(inbox: DataFrame, manifest: DataFrame, suffixes: tuple[str, ...] = (INBOX_SUFFIX,)) -> DataFrame:
     """Picked-up files never loaded or quarantined; FAILED-only files are retried."""
     state = manifest_state(manifest)
-    picked = select_inbox_files(inbox)
+    picked = picked_files(inbox, suffixes)
     j = picked.join(state, "file_name", "left")
     return j.where(~F.coalesce(F.col("handled"), F.lit(False))).select(
         "file_name",
@@ -78,7 +95,7 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def file_quarantine(inbox: DataFrame, lines: DataFrame) -> DataFrame:
     """Picked-up files with at least one BAD line."""
-    v = file_verdicts(select_inbox_files(inbox), lines)
+    v = file_verdicts(picked_files(inbox), lines)
     return v.where(F.col("bad_lines") > 0).select("file_name", "bad_lines", "first_bad_line", "good_lines")
 
 
@@ -94,7 +111,7 @@ def load_report(verdicts: DataFrame) -> DataFrame:
 
 
 def file_load_report(inbox: DataFrame, lines: DataFrame) -> DataFrame:
-    return load_report(file_verdicts(select_inbox_files(inbox), lines))
+    return load_report(file_verdicts(picked_files(inbox), lines))
 
 
 def raw_rows(files: DataFrame, lines: DataFrame, now) -> DataFrame:

@@ -126,9 +126,9 @@ class TableStore:
         self._known = log + records.collect()
         return commit_id
 
-    def append(self, table: str, df: DataFrame) -> PendingBatch:
+    def append(self, table: str, df: DataFrame, tag: str | None = None) -> PendingBatch:
         p = self.write_batch(table, df, APPEND)
-        self.commit(p)
+        self.commit(p, tag=tag)
         return p
 
     def publish(self, table: str, df: DataFrame) -> PendingBatch:
@@ -185,6 +185,21 @@ class TableStore:
         """Rewrite a table's snapshot and appended batches as one snapshot, so reads list fewer folders."""
         return self.publish(table, self.read(table))
 
+    def unprocessed(self, source: str, target: str) -> tuple[DataFrame | None, str]:
+        """Rows appended to ``source`` that ``target`` was not yet derived from, and a tag for the commit that derives them.
+
+        The tag names the last batch it covers, so a run that stops before that commit
+        leaves the same batches to the next run.
+        """
+        prefix = f"{target} from {source} up to "
+        done = max((int(e.tag.removeprefix(prefix)) for e in self._entries(target) if (e.tag or "").startswith(prefix)), default=0)
+        new = [e for e in self._entries(source) if e.kind == APPEND and e.seq > done]
+        if not new:
+            return None, ""
+        paths = [self.batch_path(source, e.batch) for e in new]
+        rows = self.spark.read.option("basePath", f"{self.root}/{source}").parquet(*paths).drop("batch")
+        return rows, f"{prefix}{new[-1].seq}"
+
     def has_tag(self, tag: str) -> bool:
         return any(r.tag == tag for r in self._log())
 
