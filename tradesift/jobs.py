@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.functions import staging
-from tradesift.operators import checks, classify, history, marts, profiling, reports
+from tradesift.operators import amendments, audit, book, checks, classify, history, marts, profiling, reports
 from tradesift.plans import build, ingest
 from tradesift.schema import VALID_COLUMNS
 from tradesift.session import fresh_folder
@@ -286,6 +286,16 @@ def hourly_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_rejection_counts(read_table(spark, tables_dir, "rejection_log"))
 
 
+def currency_rejections_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged currency rejections per booking system and day, near misses apart from unsupported codes."""
+    return audit.currency_rejections_by_source(read_table(spark, tables_dir, "rejection_log"))
+
+
+def audit_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejections never logged, logged under another reason, or no longer made."""
+    return audit.audit_log_reconciliation(read_table(spark, tables_dir, "rejection_log"), _weighted(spark, tables_dir))
+
+
 # --- inbox and ingestion ------------------------------------------------------
 
 
@@ -391,6 +401,16 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.redelivered_files(listing, lines)
 
 
+def stale_file_redelivery_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per redelivered inbox file: messages rejected only because a newer version came before the copy."""
+    listing, lines, _ = _inbox_tables(spark, tables_dir)
+    loadable = inbox.file_verdicts(inbox.picked_files(listing), lines).where("bad_lines = 0").select("file_name")
+    copies = profiling.redelivered_files(listing, lines).join(loadable, "file_name", "left_semi")
+    arrived = staging.stage(inbox.raw_rows(loadable, lines, RUN_TIME), strict=False)
+    groups = classify.message_groups(_messages(spark, tables_dir).unionByName(arrived))
+    return audit.redelivery_impact(copies, classify.weighted_dispositions(classify.classify_groups(groups)))
+
+
 # --- profiles of the history --------------------------------------------------
 
 
@@ -418,6 +438,16 @@ def trade_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.trade_version_summary(_weighted(spark, tables_dir))
 
 
+def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that each amendment changed, from what to what."""
+    return amendments.amendment_changes(_messages(spark, tables_dir))
+
+
+def trades_lost_to_invalid_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades that are missing because their latest version is invalid although an earlier one was sound."""
+    return amendments.lost_to_invalid_amendments(_messages(spark, tables_dir))
+
+
 def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that arrived after a higher version of their trade had already arrived."""
     return profiling.out_of_order_versions(_messages(spark, tables_dir))
@@ -471,6 +501,11 @@ def daily_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_state_history(_messages(spark, tables_dir), HISTORY_START, HISTORY_END)
 
 
+def book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that a morning's build ever published, with the days it was in the book."""
+    return book.book_history(_messages(spark, tables_dir), HISTORY_START, HISTORY_END)
+
+
 def replay_audit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log one build every morning would have written from an empty log."""
     return history.replay_audit_runs(_messages(spark, tables_dir), HISTORY_START, HISTORY_END)
