@@ -23,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tradesift.llm.bloom import build_filter, filter_bits, possibly_in
+from tradesift.llm.bloom import build_filter, filter_bits, holds, possibly_in
 from tradesift.llm.components import connected_components
 from tradesift.llm.tokens import Block, blocks, mix, shingles, words
 from tradesift.session import materialize
@@ -36,9 +37,12 @@ from tradesift.session import materialize
 #: With too few, common shingles pass for rare ones and make candidates of unlike documents.
 COUNTERS = 1 << 22
 #: Where a counter stops.
-MOST = 2**16 - 1
+MOST = 2**15 - 1
+#: A shingle that is among the rarest of so many sets is not rare; it comes after all that are.
+COMMON = 5
 #: How many times sets are compared with hubs, other ones each time, before all pairs left are joined.
-HUB_ROUNDS = 2
+#: The first time links nearly all members of a group, as its hubs are the least changed ones.
+HUB_ROUNDS = 1
 #: Partners of one set that are compared with it in one task.
 PARTNERS = 200
 
@@ -95,14 +99,33 @@ def _parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(capped, pa.binary())], names=["part", "counts"])
 
 
+#: The part of a shingle's name that doesn't depend on how common it is.
+HASH_BITS = 2**48 - 1
+
+
 def _prefix(n: np.ndarray | int, percent: int):
     """How many of a set's first shingles must hold one that any similar set shares."""
     return n - -(-percent * n // 100) + 1
 
 
 def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, the hash of its set, its parity bits and its rarest shingles."""
+    """Each document's number of shingles, the hash of its set, its parity bits and its rarest shingles.
+
+    The sketch can't tell a shingle of a few documents from one of a single document.  So the
+    rarest shingles are chosen twice, the second time after an exact count of the first choice.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+    chosen = _described(docs, size, percent, counts, None).select(F.explode("prefix").alias("shingle"))
+    common = chosen.groupBy("shingle").count().where(F.col("count") >= COMMON).select(F.col("shingle").bitwiseAND(HASH_BITS))
+    common = materialize(common.toDF("shingle"), "common-shingles")
+    known = docs.sparkSession.sparkContext.broadcast(build_filter(common, filter_bits(common.count())))
+    nodes = materialize(_described(docs, size, percent, counts, known), "shingle-nodes")
+    counts.unpersist()
+    known.unpersist()
+    return nodes
+
+
+def _described(docs: DataFrame, size: int, percent: int, counts: Broadcast, common: Broadcast | None) -> DataFrame:
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +134,8 @@ def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = np.diff(bounds)
                 # The shingle's count above 48 bits of its hash: a name that sorts rare shingles first.
                 names = counts.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
+                if common is not None:
+                    names |= holds(common.value, found >> np.uint64(16)).astype(np.uint64) << np.uint64(15)
                 names = (names << np.uint64(48)) | (found >> np.uint64(16))
                 _sort_each(names, bounds)
                 first = np.arange(len(found)) - np.repeat(bounds[:-1], n) < np.repeat(_prefix(n, percent), n)
@@ -162,7 +187,7 @@ def set_hashes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Every row's set, by hash, and the group of sets it belongs to; NULL without shingles."""
-    nodes = materialize(_nodes(docs, size, percent), "shingle-nodes")
+    nodes = _nodes(docs, size, percent)
     groups = connected_components(_links(docs, nodes, size, percent))
     full = nodes.where("n_shingles > 0").join(groups, "node", "left").select("doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
     return full.unionByName(nodes.where("n_shingles = 0").select("doc_id", "n_shingles", "node", F.lit(None).cast("long").alias("component")))
@@ -178,7 +203,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of similar sets that connect every component."""
-    entries = _shared_shingles(nodes)
+    entries = _shared_shingles(nodes, percent)
     own = nodes.join(entries.select("node").distinct(), "node", "left_semi")
     sets = materialize(own.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")), "candidate-sets")
     links = None
@@ -198,12 +223,17 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFr
     return links
 
 
-def _shared_shingles(nodes: DataFrame) -> DataFrame:
-    """``(shingle, node, n, at)``: the sets' rarest shingles and their places, where more than one set may have them."""
+def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, node, n, at, private)``: the sets' rarest shingles and their places, where more than one set may have them.
+
+    ``private`` says, roughly, how many of its rarest shingles only this set has.
+    """
     found = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
     total = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
     repeated = build_filter(found.select("shingle"), filter_bits(total), repeated=True)
-    return materialize(found.where(possibly_in(repeated, F.col("shingle"), found)).distinct(), "shared-shingles")
+    shared = materialize(found.where(possibly_in(repeated, F.col("shingle"), found)).distinct(), "shared-shingles")
+    own = shared.groupBy("node").agg((F.floor(F.log2(1 + F.first("n") - F.ceil(percent * F.first("n") / 100) + 1 - F.count(F.lit(1))))).alias("private"))
+    return materialize(shared.join(own, "node"), "shared-shingles")
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
@@ -217,9 +247,11 @@ def _undecided(entries: DataFrame) -> DataFrame:
 def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
     """Every set with one set of another component for each of its shingles.
 
+    The first hubs are sets with little of their own: what others were copied from, rather than changed copies.
     They may share earlier shingles with other hubs, so the places say nothing here.
     """
-    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "n", "component")).alias("hub")
+    own = F.col("private") if turn == 0 else F.lit(0)
+    hub = F.min(F.struct(own.alias("own"), F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "n", "component")).alias("hub")
     pairs = entries.join(entries.groupBy("shingle").agg(hub), "shingle").where("component <> hub.component")
     return pairs.selectExpr("node AS a", "hub.node AS b", "n AS n_a", "hub.n AS n_b", "0 AS at_a", "0 AS at_b")
 
@@ -246,9 +278,9 @@ def _needed(percent: int) -> Column:
 def _filtered(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar, once each, and how many shingles at least are in one of the two only."""
     near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    once = near.groupBy("a", "b", "n_a", "n_b").agg(F.min("at_a").alias("at_a"), F.min("at_b").alias("at_b"))
-    # Nothing before the first common shingle is shared.
-    early = once.where(F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= _needed(percent))
+    # Nothing before the first common shingle is shared, so that one has enough others after it.
+    early = near.where(F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= _needed(percent))
+    early = early.select("a", "b", "n_a", "n_b").distinct()
     bits = sets.select("node", "parity")
     both = early.join(bits.toDF("a", "parity_a"), "a").join(bits.toDF("b", "parity_b"), "b")
     compared = both.withColumn("apart", _least_differences("parity_a", "parity_b"))
