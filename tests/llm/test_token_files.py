@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def test_pieces_are_encoded_as_in_the_whole_text(tokenizer):
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)] + ["long" * 500 + ".", "x" * 20_000]
     encoder = word_bpe.PieceEncoder(word_bpe.tokenizer_path())
     for _ in range(2):  # the second time from what is remembered
-        for text, ids in zip(texts, encoder.encode(texts)):
+        for text, ids in zip(texts, encoder(texts)):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
@@ -49,8 +50,8 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer):
     texts[77] = "a long text, " * 30_000
     rows = [(i, text, "clashing", 1) for i, text in texts.items()] + [(None, None, None, 1), (5, texts[5], None, 1)]
     rng.shuffle(rows)
-    encoded = materialize(word_bpe.encode_packed(spark.createDataFrame(rows, SCHEMA).repartition(4), word_bpe.tokenizer_path(), 2), "encoded")
-    files = materialize(packed_ids.write_packed(encoded, str(tmp_path / "ids"), 16, file_ids=20_000), "files")
+    docs, encoder = spark.createDataFrame(rows, SCHEMA).repartition(4), partial(word_bpe.PieceEncoder, word_bpe.tokenizer_path(), 2)
+    files = materialize(packed_ids.write_packed(docs, str(tmp_path / "ids"), encoder, 16, file_text=50_000), "files")
     assert files.count() > 3
     want = [(None, [2])] + [(i, tokenizer.encode(texts[i], add_special_tokens=False).ids + [2]) for i in sorted([*texts, 5])]
     got = sorted(packed_ids.read_packed(files).collect(), key=lambda r: r.start)
@@ -68,5 +69,5 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer):
 
 
 def test_no_documents(spark, tmp_path):
-    encoded = word_bpe.encode_packed(spark.createDataFrame([], SCHEMA), word_bpe.tokenizer_path(), 2)
-    assert packed_ids.read_packed(packed_ids.write_packed(encoded, str(tmp_path / "none"), 16)).count() == 0
+    files = packed_ids.write_packed(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"), partial(word_bpe.PieceEncoder, word_bpe.tokenizer_path()), 16)
+    assert packed_ids.read_packed(files).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +120,10 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to bit-packed files and describe each document as the files have it."""
     path = word_bpe.tokenizer_path()
-    encoded = materialize(word_bpe.encode_packed(documents(spark, tables_dir), path, END_ID), "encoded-documents")
     bits = packed_ids.width_of(word_bpe.vocabulary_size(path))
-    files = materialize(packed_ids.write_packed(encoded, fresh_folder(spark, "token-ids"), bits), "token-id-files")
+    encoder = partial(word_bpe.PieceEncoder, path, END_ID)
+    files = packed_ids.write_packed(documents(spark, tables_dir), fresh_folder(spark, "token-ids"), encoder, bits)
+    files = materialize(files, "token-id-files")
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
     return packed_ids.read_packed(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
 

@@ -10,8 +10,8 @@ Each id takes as many bits as the vocabulary needs.  A file holds, one after the
 All numbers are little-endian.  ``PackedFile`` finds any id by its block's offset and unpacks
 whole stretches with numpy.
 
-Writing is one Spark job: documents are sorted by id over all files, and each task writes
-files of its own.  A repeated task writes new files, and only those that the returned list
+Writing is one Spark job: texts are sorted by document id over all files, and each task encodes
+its share into a file of its own.  A repeated task writes new files, and only those that the returned list
 names count, so lost executors leave nothing wrong.  The folder must be one that all
 executors reach: a mounted path or an address that pyarrow knows, such as ``hdfs://`` or ``s3://``.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 #: Ids in a block; a reader of a single id unpacks one group of 64 of them.
 BLOCK = 1 << 16
-#: About as many ids go into one file.
-FILE_IDS = 1 << 25
+#: About as many bytes of text go into one file.
+FILE_TEXT = 1 << 26
 #: Ids handed on at once when files are read.
 READ_IDS = 1 << 20
 FORMAT = b"PACKIDS1"
@@ -153,26 +153,32 @@ class PackedFile:
         self.file.close()
 
 
-def write_packed(encoded: DataFrame, folder: str, bits: int, file_ids: int = FILE_IDS) -> DataFrame:
-    """Write ``(doc_id, n_tokens, packed)`` rows to files in ``folder``, by ascending document id over all files.
+def write_packed(
+    docs: DataFrame, folder: str, encoder: Callable[[], Callable[[list], list[bytes]]], bits: int, file_text: int = FILE_TEXT
+) -> DataFrame:
+    """Encode ``(doc_id, text)`` rows and write them to files in ``folder``, by ascending document id over all files.
 
-    ``encoded`` should be a written table, as it is read twice.  Returns the list of files:
-    ``(place, file, n_ids, n_docs)``.  Missing ids come first; rows with equal ids keep
-    their order in ``encoded``.
+    Each task calls ``encoder`` for a function that turns texts into ids (32-bit, little-endian).
+    Returns the list of files: ``(place, file, n_ids, n_docs)``.  It writes them whenever it is
+    computed, so store it before use.  Missing document ids come first; rows with equal ones
+    keep their order in ``docs``.
     """
-    total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         system, inner = _opened(folder)
         writer = name = None
+        encode = encoder()
         for batch in batches:
-            for doc_id, n, packed in zip(*(batch.column(c) for c in ("doc_id", "n_tokens", "packed"))):
+            for first in range(0, batch.num_rows, 100):
+                doc_ids, texts = (batch.column(c).slice(first, 100).to_pylist() for c in ("doc_id", "text"))
                 if writer is None:
                     name = f"ids-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin"
                     writer = PackedWriter(system.open_output_stream(f"{inner}/{name}"), bits)
-                writer.add(doc_id.as_py(), unpack(packed.as_py(), n.as_py(), bits))
+                for doc_id, ids in zip(doc_ids, encode(texts)):
+                    writer.add(doc_id, np.frombuffer(ids, "<u4"))
         if writer is not None:
             writer.close()
             row = [[TaskContext.get().partitionId()], [f"{folder}/{name}"], [writer.n_ids], [len(writer.docs)]]
@@ -181,8 +187,8 @@ def write_packed(encoded: DataFrame, folder: str, bits: int, file_ids: int = FIL
     system, inner = _opened(folder)
     system.create_dir(inner, recursive=True)
     order = [F.col("doc_id").asc_nulls_first(), F.col("_row")]
-    rows = encoded.select("doc_id", "n_tokens", "packed", F.monotonically_increasing_id().alias("_row"))
-    dealt = rows.repartitionByRange(max(1, -(-total // file_ids)), *order).sortWithinPartitions(*order)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("_row"))
+    dealt = rows.repartitionByRange(max(1, -(-total // file_text)), *order).sortWithinPartitions(*order)
     return dealt.mapInArrow(written, "place long, file string, n_ids long, n_docs long")
 
 

@@ -2,29 +2,24 @@
 
 The tokenizer file is read with the ``tokenizers`` library.  As no token spans a space or
 a line break, texts are cut there and each piece is encoded once in a task, however often
-it occurs.  NULL counts as the empty text, which has no tokens.
+it occurs.  Plain words go straight to the library's BPE model; all else takes the whole way,
+with normalisation and splitting.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
 from functools import lru_cache
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-
-from tradesift.llm.packed_ids import pack, width_of
+from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces remembered in a task; beyond that it starts over.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 400_000
 #: Longer pieces are encoded each time, so that what is remembered stays small.
 LONGEST_KNOWN = 64
-#: Many pieces are encoded at once with this sign between them, whose id then shows where each ends.
-MARK = "|"
+PUNCTUATION = string.punctuation
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -45,71 +40,46 @@ def vocabulary_size(path: str) -> int:
 
 def _is_word(piece: str) -> bool:
     """Whether the tokenizer sees one word in a piece: Latin letters, without the one that lower case takes apart."""
-    return piece.isalpha() and max(piece) < "\u0250" and "\u0130" not in piece
+    return piece.isalpha() and (piece.isascii() or max(piece) < "\u0250" and "\u0130" not in piece)
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece, as the tokenizer would whole."""
+class _Pieces(dict):
+    """Ids of pieces without spaces; finds those it is asked for the first time."""
 
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.ends_mark = np.arange(len(self.ends_word)) == self._ids(MARK)[0]
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit little-endian integers."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        self.model = self.tokenizer.model
+        self.bytes_as_signs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.coded = [i.to_bytes(4, "little") for i in range(vocabulary_size(path))]
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(PUNCTUATION)
+        if not _is_word(word):
+            ids = b"".join([self.coded[i] for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
+        elif word != piece:  # signs after a word are tokens of their own
+            ids = self[word] + self[piece[len(word) :]]
+        else:
+            ids = self._word(piece.lower())
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            ((word, _),) = self.bytes_as_signs.pre_tokenize_str(word)
+        return b"".join([self.coded[token.id] for token in self.model.tokenize(word)])
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece, as the tokenizer would whole.  ``end_id`` closes each text."""
+
+    def __init__(self, path: str, end_id: int | None = None):
+        self.known = _Pieces(path)
+        self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as 32-bit little-endian integers; NULL counts as the empty text."""
         if len(self.known) > KNOWN_PIECES:
-            self.known = {"": b""}
-        ids = self.known
-        new = {piece for pieces in cut for piece in pieces if piece not in ids}
-        # A full stop or comma after a word is a token of its own.
-        closed = {piece for piece in new if piece[-1] in ".," and _is_word(piece[:-1])}
-        self._learn({piece[:-1] for piece in closed if piece[:-1] not in ids} | (new - closed) | {".", ","})
-        ids.update((piece, ids[piece[:-1]] + ids[piece[-1]]) for piece in closed)
-        out = [b"".join([ids[piece] for piece in pieces]) for pieces in cut]
-        for piece in new:
-            if len(piece) > LONGEST_KNOWN:
-                ids.pop(piece)
-                ids.pop(piece[:-1], None)
-        return out
-
-    def _learn(self, pieces: set[str]) -> None:
-        words = [piece for piece in pieces if _is_word(piece)]
-        self._learn_joined(words, " ".join(words), self.ends_word)
-        others = [piece for piece in pieces if MARK not in piece and not _is_word(piece)]
-        self._learn_joined(others, "".join([f"{piece} {MARK} " for piece in others]), self.ends_mark)
-        self.known.update((piece, self._ids(piece).tobytes()) for piece in pieces if MARK in piece)
-
-    def _learn_joined(self, pieces: list[str], text: str, ends: np.ndarray) -> None:
-        ids = self._ids(text)
-        data, start = ids.tobytes(), 0
-        skipped = 4 if ends is self.ends_mark else 0
-        for piece, end in zip(pieces, (4 * np.flatnonzero(ends[ids]) + 4).tolist()):
-            self.known[piece] = data[start : end - skipped]
-            start = end
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-
-def encode_packed(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """``(doc_id, n_tokens, packed)``: the ids of each text, closed by ``end_id``, in the fewest bits the vocabulary needs."""
-    bits = width_of(vocabulary_size(path))
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 100):
-                part = batch.slice(first, 100)
-                own = [np.frombuffer(x + end, "<u4") for x in encoder.encode([text or "" for text in part.column("text").to_pylist()])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) for x in own], pa.int64()), pa.array([pack(x, bits) for x in own], pa.binary())],
-                    names=["doc_id", "n_tokens", "packed"],
-                )
-
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, n_tokens long, packed binary")
+            self.known.clear()
+        cut = ((text or "").replace("\n", " ").split(" ") for text in texts)
+        return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in cut]
