@@ -93,17 +93,30 @@ def _passes(blocks: DataFrame, max_repeats: float, max_entropy: float | None) ->
     )
 
 
-def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float | None = None) -> DataFrame:
-    """Every row of ``docs`` once for each pass that reads it.
+MIX_COLUMNS = ["mix_pass", "mix_place", "mix_repeats"]
 
-    ``mix_pass`` counts passes from 1; sorting by ``mix_pass``, ``mix_place`` gives the
-    order of reading.  ``mix_repeats`` is the number of passes that the source's weight
-    asks for.
-    """
+
+def _mixed(docs: DataFrame, max_repeats: float, max_entropy: float | None) -> DataFrame:
     passes = materialize(_passes(_block_tokens(docs), max_repeats, max_entropy), "block-passes")
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "source", _block().alias("block"))
     return (
         own.join(passes, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(1).cast("long"), "passes")))
-        .select("row.*", "mix_pass", _place(F.col("mix_pass")).alias("mix_place"), F.col("repeats").alias("mix_repeats"))
+        .select("row", "mix_pass", _place(F.col("mix_pass")).alias("mix_place"), F.col("repeats").alias("mix_repeats"))
     )
+
+
+def mix_sources(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float | None = None) -> DataFrame:
+    """Every row of ``docs`` once for each pass that reads it.
+
+    ``mix_pass`` counts passes from 1; sorting by ``mix_pass``, ``mix_place`` gives the
+    order of reading.  ``mix_repeats`` is the number of passes that the source's weight
+    asks for.  They replace columns of ``docs`` with these names.
+    """
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in MIX_COLUMNS]
+    return _mixed(docs, max_repeats, max_entropy).select(*kept, *MIX_COLUMNS)
+
+
+def repeat_documents(docs: DataFrame, max_repeats: float = 2.0, max_entropy: float | None = None) -> DataFrame:
+    """As ``mix_sources``, with all columns of ``docs`` as they are and no others."""
+    return _mixed(docs, max_repeats, max_entropy).select("row.*")

@@ -208,7 +208,8 @@ def read_packed(files: DataFrame) -> DataFrame:
 
     before = F.coalesce(F.sum("n_ids").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = files.select("file", before.alias("before"))
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, token_ids binary")
+    # A number of its own keeps adaptive execution from giving all files to one task.
+    return placed.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
 def _documents(file: PackedFile, before: int) -> Iterator[pa.RecordBatch]:

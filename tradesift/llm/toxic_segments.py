@@ -48,23 +48,29 @@ class ToxicModel:
 
 
 def segments(at: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments ``(first word, last word, score)``, from the lexicon words' places and scores."""
-    found: list[tuple[int, int, float, float]] = []  # with the running totals before and after the segment
+    """All maximal-scoring segments ``(first word, last word, score)``, from the lexicon words' places and scores.
+
+    Each segment knows the last one before it that starts from a lower total, the only kind it
+    can be joined with.  So no segment is passed over twice, and time grows with the text.
+    """
+    # First and last word, the running totals before and after, and the earlier segment's number.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(at.tolist(), scores.tolist()):
         total -= DRIFT * (place - last - 1)
         first, low, high = place, total, total + score
         total, last = high, place
-        while found:
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, earlier = found[k]
             del found[k:]
-        found.append((first, last, low, high))
-    return [(first, last, high - low) for first, last, low, high in found]
+            k = earlier
+        found.append((first, last, low, high, k))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def _evidence(texts: pa.Array, hashes: np.ndarray, scores: np.ndarray, scale: float) -> Iterator[tuple[int, np.ndarray]]:
