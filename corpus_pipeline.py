@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources so that sources are weighted more evenly."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.repeat_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
