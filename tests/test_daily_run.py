@@ -78,6 +78,13 @@ def test_a_stop_between_loading_and_building_loses_nothing(run, monkeypatch):
     assert arrived == {"T1": NOW, "T2": "2026-12-02 07:00:00"}
 
 
+def test_a_build_leaves_views_with_one_row_for_each_message(run, spark):
+    run({"trades_20261130T100000000001.jsonl": [_line("T1"), _line("T1"), _line("T1", version=2)]})
+    assert spark.table("stg_trades").count() == spark.table("int_trade_classification").count() == 3
+    found = spark.table("int_trade_classification").groupBy("version", "disposition").count().collect()
+    assert sorted(map(tuple, found)) == [(1, "REJECTED_LOWER_VERSION", 2), (2, "VALID_CURRENT", 1)]
+
+
 def test_each_loaded_batch_is_typed_once(run):
     files = {}
     for k in range(3):

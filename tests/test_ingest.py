@@ -65,3 +65,14 @@ def test_absent_named_file_fails_before_writing(spark, tables, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.load_named_file(store, listing, lines, "nope.jsonl", NOW)
     assert not store.has_commits(ingest.MANIFEST_TABLE)
+
+
+def test_a_broken_named_file_fails_under_every_action(spark, tables, tmp_path):
+    listing, lines, manifest = tables
+    broken = inbox.file_quarantine(listing, lines).first().file_name
+    result = ingest.load_named_file(_store(spark, str(tmp_path / "store"), manifest), listing, lines, broken, NOW)
+    failed = ingest.failed_load(spark, result.quarantined)
+    assert failed.columns == ingest.RAW_SCHEMA.fieldNames()
+    for act in (failed.count, failed.select("source_file_name").collect, failed.collect):
+        with pytest.raises(Exception, match=broken):
+            act()
