@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tradesift.operators.profiling import arrival_lag_quantiles
 from tradesift.operators.reports import hourly_rejection_counts
 from tradesift.sources.inbox import late_inbox_files
 
@@ -32,3 +33,10 @@ def test_late_files_named_in_a_skipped_hour(new_york):
     inbox = new_york.createDataFrame([(n, modified) for n in names], "file_name string, modified_at timestamp_ntz")
     found = late_inbox_files(inbox).collect()
     assert [(r.file_name, r.named_at, r.hours_late) for r in found] == [(names[0], dt.datetime(2026, 3, 8, 2, 30), 24)]
+
+
+@pytest.mark.parametrize("sent, arrived", [((2026, 3, 8, 1, 30), (2026, 3, 8, 3, 30)), ((2026, 3, 8, 2, 30), (2026, 3, 8, 4, 30)), ((2026, 11, 1, 0, 30), (2026, 11, 1, 2, 30))])
+def test_arrival_lag_across_a_clock_change(new_york, sent, arrived):
+    rows = [("A", dt.datetime(*sent), dt.datetime(*arrived))]
+    found = arrival_lag_quantiles(new_york.createDataFrame(rows, "source_system string, event_timestamp timestamp_ntz, loaded_at timestamp_ntz")).first()
+    assert (found.messages, found.p50, found.p99) == (1, 7200.0, 7200.0)

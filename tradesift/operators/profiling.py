@@ -124,8 +124,8 @@ def near_miss_currencies(messages: DataFrame, currencies: list[str] | None = Non
 
 
 def arrival_lag_quantiles(messages: DataFrame) -> DataFrame:
-    # Wall-clock difference, independent of the session time zone.
-    lag = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("loaded_at")) / F.lit(1e6)
+    # The interval between two wall-clock times, whatever the session's time zone skips or repeats.
+    lag = (F.col("loaded_at") - F.col("event_timestamp")).cast("interval second").cast("decimal(18,6)")
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
         messages.where(F.col("loaded_at").isNotNull() & F.col("event_timestamp").isNotNull())
