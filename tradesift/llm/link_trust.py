@@ -4,9 +4,11 @@ Explicit rules decide first: a rule names a host and the start of a path, holds
 the host and its subdomains, and the longest one that fits wins.  All other pages are
 judged by their host.  Trust spreads from hosts with allowed pages along links to the
 hosts they point to; distrust spreads from hosts with blocked pages backwards, to those
-that point at them.  Each blocked page counts by the share of its host's pages that are
-blocked.  Both are personalised PageRanks over host edges.  A host whose distrust
-outweighs its trust is blocked; one that neither reaches is allowed.
+that point at them.  Both are personalised PageRanks over host edges, and each is
+compared with the PageRank that starts from all pages and takes the same way: the ratio
+says which share of what reaches a host comes from allowed or blocked pages.  A host is
+blocked if its distrusted share is at least ``DISTRUSTED`` and exceeds the trusted one, so
+a few blocked pages do not condemn a large host.  One that neither reaches is allowed.
 
 Host edges are the absolute links in pages, counted by host pair, and a link each way
 between a host and its parent domain.  A URL that is NULL or has no ``://`` has an empty
@@ -23,6 +25,8 @@ from tradesift.session import materialize
 
 DAMPING = 0.85
 ROUNDS = 10
+#: A host is blocked from this share of distrust on.
+DISTRUSTED = 0.25
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: ``(verdict, host, path)``
@@ -67,26 +71,34 @@ def _suffix(labels: Column, skip: Column) -> Column:
     return F.array_join(F.slice(labels, skip + 1, F.size(labels)), ".")
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(host, trust, distrust)`` from seeds ``(host, kind, mass)`` with kinds trust and distrust.
+#: Each walk over the host edges: its name, whether it follows links forwards, and the pages it starts from.
+WALKS = [("trust", True, "allow"), ("distrust", False, "block"), ("led_to", True, "pages"), ("leads_to", False, "pages")]
 
-    The mass of each kind is scaled to one.  Hosts that nothing reaches are left out.
+
+def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(host, trust, distrust, led_to, leads_to)``: PageRanks from seeds ``(host, walk, mass)``.
+
+    A walk returns to its seeds with probability ``1 - DAMPING`` at each step and ends at a host
+    without a further link.  Hosts that nothing reaches are left out.
     """
-    forward = edges.select(F.lit("trust").alias("kind"), "source", "target", "weight")
-    backward = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    steps = forward.unionByName(backward)
-    out = steps.groupBy("kind", "source").agg(F.sum("weight").alias("all"))
-    steps = materialize(steps.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("weight") / F.col("all")).alias("part")), "host-steps")
-    total = seeds.groupBy("kind").agg(F.sum("mass").alias("all"))
-    start = materialize(seeds.join(total, "kind").select("kind", "host", (F.col("mass") / F.col("all")).alias("score")), "host-seeds")
+    forward = edges.groupBy("source").agg(F.sum("weight").alias("all")).join(edges, "source")
+    backward = edges.groupBy("target").agg(F.sum("weight").alias("all")).join(edges, "target")
+    part = (F.col("weight") / F.col("all")).alias("part")
+    steps = forward.select(F.lit(True).alias("forward"), "source", "target", part).unionByName(
+        backward.select(F.lit(False).alias("forward"), F.col("target").alias("source"), F.col("source").alias("target"), part)
+    )
+    steps = materialize(steps, "host-steps")
+    start = materialize(seeds.select("walk", "host", F.col("mass").cast("double").alias("score")), "host-seeds")
+    forwards = F.col("walk").isin([name for name, forward, _ in WALKS if forward])
     now = start
     for _ in range(ROUNDS):
-        moved = steps.join(now.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("part") * DAMPING).alias("score")
+        moving = now.select("walk", forwards.alias("forward"), F.col("host").alias("source"), "score")
+        moved = steps.join(moving, ["forward", "source"]).select(
+            "walk", F.col("target").alias("host"), (F.col("score") * F.col("part") * DAMPING).alias("score")
         )
         kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-        now = materialize(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
-    return now.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
+        now = materialize(moved.unionByName(kept).groupBy("walk", "host").agg(F.sum("score").alias("score")), "host-scores")
+    return now.groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("walk") == name, F.col("score"))), F.lit(0.0)).alias(name) for name, _, _ in WALKS))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -94,9 +106,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = materialize(urls.withColumns({"rule": _matched(rules, None), "ruled": _matched(rules, 0)}), "ruled-urls")
     by_host = judged.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), *(F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block")))
-    masses = {"trust": F.col("allow").cast("double"), "distrust": F.col("block") * F.col("block") / F.col("pages")}
-    seeds = by_host.select("host", F.explode(F.create_map(*(c for kind, mass in masses.items() for c in (F.lit(kind), mass)))).alias("kind", "mass")).where("mass > 0")
-    scores = materialize(spread_trust(host_edges(pages), seeds), "host-trust")
-    found = judged.join(scores, "host", "left").withColumns({k: F.coalesce(k, F.lit(0.0)) for k in ("trust", "distrust")})
-    of_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    masses = F.create_map(*(c for name, _, pages in WALKS for c in (F.lit(name), F.col(pages))))
+    seeds = by_host.select("host", F.explode(masses).alias("walk", "mass")).where("mass > 0")
+    shares = {"trust": F.try_divide("trust", "led_to"), "distrust": F.try_divide("distrust", "leads_to")}
+    scores = materialize(spread(host_edges(pages), seeds).select("host", *(share.alias(k) for k, share in shares.items())), "host-trust")
+    found = judged.join(scores, "host", "left").withColumns({k: F.coalesce(k, F.lit(0.0)) for k in shares})
+    of_host = F.when((F.col("distrust") >= DISTRUSTED) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
     return found.select("page_id", "host", "path", "rule", F.coalesce("ruled", of_host).alias("verdict"), "trust", "distrust")
