@@ -8,6 +8,11 @@ a share of the information that the value itself carries (1: no text has the wor
 it).  Words beyond the threshold are found wherever they stand, above all in texts without
 the value, and all that is found is replaced by the name of its kind.
 
+Keys, passwords and account codes are protected as well, but have no pattern of their own.
+They are long words of letters and digits that reveal where they stand: most occurrences
+of a secret have the same words on both sides, as they are copies of one passage, while a
+public name of that form is used in many places.  Such words count as terms too.
+
 Positions count code points.  NULL counts as the empty text, in which nothing is found.
 Rows with equal id and text get the same result; they count as often as they occur.  A
 word inside an address is part of that address.
@@ -29,11 +34,15 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WORD = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
+#: A word of ten or more characters with both letters and digits.
+CODE = r"(?<![\p{L}\p{N}])(?=\p{L}*+\p{N})(?=\p{N}*+\p{L})[\p{L}\p{N}]{10,}+"
+WORD = rf"(?<=[^\p{{L}}\p{{N}}])\p{{L}}{{3,}}+(?=[^\p{{L}}\p{{N}}])|{CODE}"
 
 #: A word must share so many texts with a value, and disclose so much of it.
 LEAST_SEEN = 3
 DISCLOSED = 0.95
+#: The share of a code's occurrences that stand between the same two words, from which on it is a secret.
+SAME_PLACE = 0.5
 
 
 def find(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
@@ -124,12 +133,23 @@ def _telling_terms(found: DataFrame) -> DataFrame:
     return together.join(words, "term").where(shared >= DISCLOSED * F.log(total / F.least("n_value", F.lit(total / 2)))).select("term").distinct()
 
 
+def _secret_codes(found: DataFrame) -> DataFrame:
+    """``(term)``: codes that mostly stand between the same two words."""
+    words = F.regexp_extract_all("blanked", F.lit(r"[\p{L}\p{N}]++"), 0)
+    with_codes = found.where(F.col("blanked").rlike(CODE)).select(words.alias("words"))
+    before, after = F.concat(F.array(F.lit("")), "words"), F.slice("words", F.lit(2), F.size("words"))
+    placed = F.arrays_zip(before.alias("before"), F.col("words").alias("word"), after.alias("after"))
+    codes = with_codes.select(F.explode(F.filter(placed, lambda p: p["word"].rlike(CODE))).alias("p"))
+    places = codes.groupBy(F.lower("p.word").alias("term"), F.lower("p.before"), F.lower("p.after")).agg(F.count(F.lit(1)).alias("n"))
+    return places.groupBy("term").agg(F.max("n").alias("most"), F.sum("n").alias("all")).where(F.col("most") >= SAME_PLACE * F.col("all")).select("term")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, spans)`` for every row: kind, start and end of each finding, by kind and start."""
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text")).withColumn("values", _values(F.col("text")))
     found = materialize(keyed.select("doc_id", "text_key", "values", _blanked(F.col("text"), F.col("values")).alias("blanked")), "personal-data")
-    telling = materialize(_telling_terms(found), "telling-terms")
+    telling = materialize(_telling_terms(found).unionByName(_secret_codes(found)).distinct(), "telling-terms")
 
     in_texts = found.select("text_key", F.explode(_terms(F.col("blanked"))).alias("term")).join(telling, "term")
     in_texts = in_texts.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
