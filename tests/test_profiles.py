@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from tests.compare import duck_rows
 from tradesift import jobs
+from tradesift.operators import profiling
 
 
 def _rank_ok(values: list, v, q: float) -> bool:
@@ -31,6 +34,15 @@ def test_notional_quantiles(spark, data_root, folder):
         assert _rank_ok(vals, r.p50, 0.5) and _rank_ok(vals, r.p99, 0.99)
 
 
+def test_quantiles_of_very_large_notionals_are_exact(spark):
+    large = Decimal("123456789012345678901.23")
+    rows = [(None, large)] * 3 + [("EUR", large + 1)] * 60 + [("EUR", Decimal("0.10"))] * 40 + [("USD", None), ("USD", Decimal(-5))]
+    messages = spark.createDataFrame(rows, "currency string, notional decimal(38,2)")
+    found = {tuple(r) for r in profiling.notional_quantiles_by_currency(messages).collect()}
+    assert found == {(None, 3, large, large), ("EUR", 100, large + 1, large + 1)}
+    assert profiling.notional_quantiles_by_currency(messages.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_arrival_lag_quantiles(spark, data_root, folder):
     d = f"{data_root}/{folder}"

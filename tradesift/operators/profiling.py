@@ -150,18 +150,13 @@ def approx_distinct_trades_per_day(messages: DataFrame) -> DataFrame:
 
 
 def notional_quantiles_by_currency(messages: DataFrame) -> DataFrame:
-    q = F.percentile_approx("notional", [0.5, 0.99], PERCENTILE_ACCURACY)
-    return (
-        messages.where(F.col("notional") > 0)
-        .groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
-        .select(
-            "currency",
-            "messages",
-            F.col("q")[0].cast("decimal(38,2)").alias("p50"),
-            F.col("q")[1].cast("decimal(38,2)").alias("p99"),
-        )
-    )
+    # Quantiles are found on doubles, which lose cents of very large amounts; the amounts themselves are then looked up.
+    amounts = messages.where(F.col("notional") > 0).select("currency", "notional", F.col("notional").cast("double").alias("rounded"))
+    q = F.percentile_approx("rounded", [0.5, 0.99], PERCENTILE_ACCURACY)
+    quantiles = amounts.groupBy(F.col("currency").alias("group")).agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
+    own = amounts.join(quantiles, F.col("currency").eqNullSafe(F.col("group")) & F.array_contains("q", F.col("rounded")))
+    p50, p99 = (F.max(F.when(F.col("rounded") == F.col("q")[k], F.col("notional"))).cast("decimal(38,2)") for k in (0, 1))
+    return own.groupBy("currency", "messages").agg(p50.alias("p50"), p99.alias("p99"))
 
 
 def audit_key_repeats(audit: DataFrame) -> DataFrame:
