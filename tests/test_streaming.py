@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tradesift.plans import ingest
 from tradesift.plans.build import CURRENT_TABLE
-from tradesift.schema import MESSAGE_SCHEMA, VALID_SCHEMA
+from tradesift.operators.marts import valid_trades
+from tradesift.schema import MESSAGE_SCHEMA, VALID_COLUMNS
 from tradesift.sources.store import TableStore
 from tradesift.streaming import ingest as stream_ingest
 from tradesift.streaming import merge as stream_merge
@@ -56,11 +58,7 @@ def test_a_new_checkpoint_loads_new_files_and_repeats_none(spark, tmp_path):
 
 
 def test_replayed_merge_batch_writes_nothing_twice(spark, tmp_path):
-    store = TableStore(
-        spark,
-        str(tmp_path / "store"),
-        schemas={CURRENT_TABLE: VALID_SCHEMA, stream_merge.HISTORY_TABLE: stream_merge.HISTORY_SCHEMA},
-    )
+    store = TableStore(spark, str(tmp_path / "store"), schemas=stream_merge.SCHEMAS)
     t = dt.datetime(2024, 3, 10, 6)
     rows = [
         ("A", 1, dt.date(2024, 3, 8), dt.date(2025, 1, 1), "CP", "BOND", Decimal("100.00"), "USD", None, "NEW", "S", t, "f1", t),
@@ -68,11 +66,56 @@ def test_replayed_merge_batch_writes_nothing_twice(spark, tmp_path):
     ]
     batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     stream_merge.merge_batch(store, batch, 0, "2024-04-01")
+    written = store._log()
     stream_merge.merge_batch(store, batch, 0, "2024-04-01")
-    assert store.read(stream_merge.HISTORY_TABLE).count() == 2
+    assert store._log() == written
+    assert store.read(stream_merge.STATE_TABLE).count() == 1
     current = store.read(CURRENT_TABLE).collect()
     assert [(r.trade_id, r.version) for r in current] == [("A", 2)]
     later = spark.createDataFrame([rows[0][:6] + (Decimal("-1.00"),) + rows[0][7:]], MESSAGE_SCHEMA)
     stream_merge.merge_batch(store, later.withColumn("version", F.lit(3).cast("long")), 1, "2024-04-01")
     # The newest version is invalid, so the trade leaves the table: no fallback to version 2.
     assert store.read(CURRENT_TABLE).count() == 0
+
+
+def _messages(seed: int, n: int) -> list[tuple]:
+    """Made-up messages of few trades: late versions, ties, missing values and invalid amounts."""
+    rng, rows = random.Random(seed), []
+    for _ in range(n):
+        t = dt.datetime(2024, 3, rng.randint(1, 9), rng.randint(0, 2))
+        maturity = rng.choice([None, dt.date(2024, 3, 5), dt.date(2025, 1, 1)])
+        amount = rng.choice([None, Decimal("-1.00"), Decimal("5.00"), Decimal("7.00")])
+        rows.append(
+            (rng.choice(["A", "B", "C", "D", "E", None]), rng.choice([None, 1, 2, 3]), dt.date(2024, 3, 1), maturity, "CP", "BOND")
+            + (amount, rng.choice(["USD", "EUR", "usd", None]), None, "NEW", "S", rng.choice([t, None]), rng.choice(["f1", "f2"]), t)
+        )
+    return rows + rows[:3]
+
+
+def test_merged_batches_end_where_a_rebuild_does(spark, tmp_path):
+    compared = [c for c in VALID_COLUMNS if c != "processed_at"]
+    for seed in range(3):
+        store, rows = TableStore(spark, str(tmp_path / f"store{seed}"), schemas=stream_merge.SCHEMAS), _messages(seed, 40)
+        for i in range(3):
+            batch = spark.createDataFrame(rows[i::3], MESSAGE_SCHEMA)
+            stream_merge.merge_batch(store, batch, i, "2024-04-01", buckets=4)
+        whole = valid_trades(spark.createDataFrame(rows, MESSAGE_SCHEMA), "2024-04-01", "2024-04-01")
+        merged = store.read(CURRENT_TABLE).select(*compared).collect()
+        assert sorted(map(str, merged)) == sorted(map(str, whole.select(*compared).collect()))
+
+
+def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), schemas=stream_merge.SCHEMAS)
+    t, later = dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 11)
+    rows = [(f"T{i}", 1, None, None, "CP", "BOND", Decimal("5.00"), "USD", None, "NEW", "S", t, "f1", t) for i in range(30)]
+    stream_merge.merge_batch(store, spark.createDataFrame(rows, MESSAGE_SCHEMA), 0, "2024-04-01", now=t)
+    files = set(store.read(CURRENT_TABLE).inputFiles())
+    amended = spark.createDataFrame([("T7", 2, *rows[7][2:])], MESSAGE_SCHEMA)
+    stream_merge.merge_batch(store, amended, 1, "2024-04-01", now=later)
+    batch = store._entries(CURRENT_TABLE)[-1]
+    assert len(batch.buckets) == 1
+    assert [r for r in store.read(CURRENT_TABLE).select("trade_id", "version").where("version = 2").collect()] == [("T7", 2)]
+    times = {r.trade_id: r.processed_at for r in store.read(CURRENT_TABLE).collect()}
+    assert times == {f"T{i}": later if i == 7 else t for i in range(30)}
+    new = {f for f in store.read(CURRENT_TABLE).inputFiles() if f not in files}
+    assert len(new) == 1

@@ -6,7 +6,9 @@ record can name batches of several tables, so rows and the manifest that
 accounts for them become visible together.  A writer that dies before its
 commit leaves an orphan folder that readers never list; the retry writes a new
 folder.  Readers take a table's latest committed snapshot (or its base input)
-plus the append batches committed after it.
+plus the append batches committed after it.  A bucketed table instead takes each
+bucket from the last batch that rewrote it, so an update costs as much as the
+buckets it touches.
 
 Layout under the store root::
 
@@ -23,8 +25,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -37,11 +42,15 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType()),
         T.StructField("committed_at", T.StringType()),
         T.StructField("tag", T.StringType()),
+        T.StructField("buckets", T.ArrayType(T.IntegerType())),
     ]
 )
 
 APPEND = "append"
 SNAPSHOT = "snapshot"
+BUCKETS = "buckets"
+#: The column that lays out tables whose buckets are replaced one by one.
+BUCKET_COLUMN = "bucket"
 
 
 @dataclass(frozen=True)
@@ -51,6 +60,7 @@ class PendingBatch:
     table: str
     kind: str
     batch: str
+    buckets: tuple[int, ...] = ()
 
 
 class TableStore:
@@ -108,6 +118,18 @@ class TableStore:
         writer.parquet(self.batch_path(table, batch))
         return PendingBatch(table, kind, batch)
 
+    def write_buckets(self, table: str, df: DataFrame, buckets: list[int]) -> PendingBatch:
+        """Write the new content of ``buckets``, a folder each; buckets without rows in ``df`` become empty.
+
+        ``df`` has the column ``bucket``.  A table is either bucketed or made of snapshots
+        and appended batches, never both.
+        """
+        if table in self.bases or any(e.kind != BUCKETS for e in self._entries(table)):
+            raise ValueError(f"table {table} is not bucketed")
+        spread = df.repartition(max(1, len(buckets)), BUCKET_COLUMN)
+        written = self.write_batch(table, spread, BUCKETS, partition_by=[BUCKET_COLUMN])
+        return PendingBatch(table, BUCKETS, written.batch, tuple(buckets))
+
     def commit(self, *pending: PendingBatch, tag: str | None = None) -> str:
         """Make the given batches visible together, with one commit record.
 
@@ -120,7 +142,7 @@ class TableStore:
         seq = (max((r.seq for r in log), default=0) or 0) + 1
         commit_id = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(commit_id, seq, p.table, p.kind, p.batch, now, tag) for p in pending]
+        rows = [(commit_id, seq, p.table, p.kind, p.batch, now, tag, list(p.buckets) or None) for p in pending]
         records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         records.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         self._known = log + records.collect()
@@ -154,6 +176,8 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """The committed content of ``table``."""
         entries = self._entries(table)
+        if any(e.kind == BUCKETS for e in entries):
+            return self.read_buckets(table).drop(BUCKET_COLUMN)
         snaps = [e for e in entries if e.kind == SNAPSHOT]
         if snaps:
             last = snaps[-1]
@@ -181,6 +205,20 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def read_buckets(self, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """A bucketed table with its column ``bucket``, or only the given buckets' files of it."""
+        schema = T.StructType([f for f in self.schemas[table] if f.name != BUCKET_COLUMN]).add(BUCKET_COLUMN, T.IntegerType())
+        last = {b: e.batch for e in self._entries(table) for b in e.buckets or []}
+        live: dict[str, list[int]] = {}
+        for bucket, batch in last.items():
+            if buckets is None or bucket in buckets:
+                live.setdefault(batch, []).append(bucket)
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        written = self.spark.read.schema(T.StructType(schema.fields).add("batch", T.StringType())).option("basePath", f"{self.root}/{table}")
+        current = reduce(or_, ((F.col("batch") == batch) & F.col(BUCKET_COLUMN).isin(own) for batch, own in live.items()))
+        return written.parquet(*(self.batch_path(table, b) for b in live)).where(current).select(*schema.names)
+
     def compact(self, table: str) -> PendingBatch:
         """Rewrite a table's snapshot and appended batches as one snapshot, so reads list fewer folders."""
         return self.publish(table, self.read(table))

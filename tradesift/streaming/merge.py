@@ -1,66 +1,104 @@
 """Streaming upkeep of the current-state table from arriving staged messages.
 
-Each micro-batch appends its messages to the history and reclassifies only the
-trades it touches, over all messages seen so far (a trade's disposition depends
-only on its own messages), then publishes the table; history append and
-snapshot become visible in one commit.  No message is dropped for lateness, so
-the final table equals a full rebuild whatever the batch boundaries.
+Whether a message is its trade's valid one depends on two rows only: the newest
+message of the highest version, and the newest one without a version.  Both are
+maxima, so they can be kept per trade and merged with what arrives, in any order
+and in batches of any size.  This state holds one row per trade, however many
+messages the trade has had, and the published table follows from it.
+
+State and published table are laid out by buckets of trade_id.  A micro-batch reads
+and rewrites the buckets of the trades in it; both tables become visible in one
+commit.  No message is dropped for lateness, so the final table equals a full rebuild.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-from tradesift.operators.joins import join_null_safe
-from tradesift.operators.marts import valid_trades
+from tradesift.operators.classify import RECENCY_ORDER, recency_key, rule_disposition
+from tradesift.operators.marts import lifecycle_status, ts_literal
 from tradesift.plans.build import CURRENT_TABLE
-from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS
-from tradesift.sources.store import TableStore
+from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS, VALID_CURRENT, VALID_SCHEMA
+from tradesift.sources.store import BUCKET_COLUMN, TableStore
 from tradesift.streaming import stream_id
 
-HISTORY_TABLE = "message_history"
-# Buckets of the streamed history; a micro-batch reads only the buckets it touches.
-HISTORY_BUCKETS = 64
-
-
-def trade_bucket(buckets: int = HISTORY_BUCKETS):
+STATE_TABLE = "trade_state"
+#: Buckets of the state. A table keeps the number it was begun with; larger books need more.
+STATE_BUCKETS = 64
+
+_NEWEST = T.StructType(
+    [f for c in RECENCY_ORDER for f in (T.StructField(f"{c}_is_null", T.BooleanType()), MESSAGE_SCHEMA[c])]
+)
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_id", T.StringType()),
+        T.StructField("highest", T.StructType([MESSAGE_SCHEMA["version"], T.StructField("newest", _NEWEST)])),
+        T.StructField("unversioned", _NEWEST),
+        T.StructField("processed_at", T.TimestampNTZType()),
+    ]
+)
+SCHEMAS = {CURRENT_TABLE: VALID_SCHEMA, STATE_TABLE: STATE_SCHEMA}
+
+
+def trade_bucket(buckets: int = STATE_BUCKETS) -> Column:
     """Hash bucket of trade_id (NULL trade_ids share one bucket)."""
     return F.pmod(F.xxhash64("trade_id"), F.lit(buckets)).cast("int")
 
 
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, as_of, now: dt.datetime | None = None) -> None:
-    """Append one micro-batch to the history and replace the rows of the trades it touches.
+def trade_states(messages: DataFrame, now) -> DataFrame:
+    """One row per trade: its highest version with that version's newest message, and the newest without a version."""
+    return messages.groupBy("trade_id").agg(
+        F.max(F.when(F.col("version").isNotNull(), F.struct("version", recency_key().alias("newest")))).alias("highest"),
+        F.max(F.when(F.col("version").isNull(), recency_key())).alias("unversioned"),
+        F.first(ts_literal(now)).alias("processed_at"),
+    )
+
+
+def merge_states(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The states of all trades in either; a trade in ``arrived`` takes its time of processing from there."""
+    both = earlier.withColumn("_arrived", F.lit(False)).unionByName(arrived.withColumn("_arrived", F.lit(True)))
+    return both.groupBy("trade_id").agg(
+        F.max("highest").alias("highest"),
+        F.max("unversioned").alias("unversioned"),
+        F.max_by("processed_at", "_arrived").alias("processed_at"),
+    )
+
+
+def valid_from_states(states: DataFrame, as_of) -> DataFrame:
+    """The current-state rows that follow from ``states``, with the states' other columns."""
+    numbered = F.struct("highest.version", F.col("highest.newest").alias("newest"))
+    unnumbered = F.struct(F.lit(None).cast("long").alias("version"), F.col("unversioned").alias("newest"))
+    rows = states.withColumn("_row", F.explode(F.array(numbered, unnumbered))).where("_row.newest IS NOT NULL")
+    values = {c: F.col(f"_row.newest.{c}") for c in RECENCY_ORDER}
+    messages = rows.withColumns({"version": F.col("_row.version"), **values})
+    valid = messages.where(rule_disposition() == VALID_CURRENT)
+    return valid.withColumns({"booking_status": F.col("status"), "trade_status": lifecycle_status(as_of)})
+
 
-    The history is laid out by ``trade_bucket``.  The batch's buckets (at
-    most ``HISTORY_BUCKETS`` numbers) become a partition filter, so only the
-    touched buckets of the history are read, not all of it.
+def merge_batch(
+    store: TableStore, batch: DataFrame, batch_id: int, as_of, now: dt.datetime | None = None, buckets: int = STATE_BUCKETS
+) -> None:
+    """Merge one micro-batch into the states and replace the current-state rows of the buckets it touches.
+
+    Rows of other trades in those buckets keep their ``processed_at``.
     """
     tag = f"merge-{stream_id(batch)}-{batch_id}"
     if store.has_tag(tag):
         return
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    arrived = store.write_batch(
-        HISTORY_TABLE,
-        batch.select(*MESSAGE_COLUMNS).withColumn("trade_bucket", trade_bucket()),
-        partition_by=["trade_bucket"],
-    )
-    new = store.read_batch(arrived)
-    history = store.read(HISTORY_TABLE).unionByName(new)
-    # At most HISTORY_BUCKETS numbers: the folders of the history this batch can touch.
-    buckets = sorted(r[0] for r in new.select("trade_bucket").distinct().collect())
-    touched = new.select("trade_id").distinct()
-    relevant = join_null_safe(history.where(F.col("trade_bucket").isin(buckets)), touched, ["trade_id"], "left_semi")
-    rebuilt = valid_trades(relevant.select(*MESSAGE_COLUMNS), now, as_of)
-    kept = join_null_safe(store.read(CURRENT_TABLE), touched, ["trade_id"], "left_anti")
-    snapshot = store.write_batch(
-        CURRENT_TABLE, kept.select(*VALID_COLUMNS).unionByName(rebuilt.select(*VALID_COLUMNS)), kind="snapshot"
-    )
-    store.commit(arrived, snapshot, tag=tag)
+    # At most ``buckets`` numbers.
+    touched = sorted(r[0] for r in batch.select(trade_bucket(buckets)).distinct().collect())
+    if not touched:
+        return
+    earlier = store.read_buckets(STATE_TABLE, touched).drop(BUCKET_COLUMN)
+    merged = merge_states(earlier, trade_states(batch.select(*MESSAGE_COLUMNS), now))
+    states = store.write_buckets(STATE_TABLE, merged.withColumn(BUCKET_COLUMN, trade_bucket(buckets)), touched)
+    valid = valid_from_states(store.read_batch(states), as_of).select(*VALID_COLUMNS, BUCKET_COLUMN)
+    store.commit(states, store.write_buckets(CURRENT_TABLE, valid, touched), tag=tag)
 
 
 def stream_classify_merge(
@@ -75,9 +113,3 @@ def stream_classify_merge(
         .start()
     )
     query.awaitTermination()
-
-
-HISTORY_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("trade_bucket", T.IntegerType())])
-
-
-
