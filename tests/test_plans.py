@@ -5,7 +5,18 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+from pyspark.sql import functions as F
+
 from tradesift import jobs
+from tradesift.operators.classify import (
+    classify,
+    classify_groups,
+    expand_groups,
+    message_groups,
+    weighted_dispositions,
+)
+from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
 def _plan(df) -> str:
@@ -38,3 +49,36 @@ def test_reports_read_only_the_columns_they_use(spark, data_root):
     plan = _plan(jobs.active_notional_by_currency(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<notional:decimal(38,2),currency:string,trade_status:string>" in plan
     assert "PushedFilters: [IsNotNull(trade_status), EqualTo(trade_status,ACTIVE), IsNotNull(currency)]" in plan
+
+
+def _exchanges(df) -> int:
+    """Shuffles that the plan asks for before anything has run."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def copied(spark, scratch_dir):
+    """Made-up messages: trades with several versions, some without one, and every message three times."""
+    fields = {"trade_id": "concat('T', id % 7)", "version": "nullif(id % 4, 3)", "notional": "id + 1", "currency": "'USD'", "loaded_at": "timestamp_ntz'2026-01-01 00:00:00'"}
+    columns = [F.expr(fields.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA]
+    spark.range(60).select(*columns).crossJoin(spark.range(3).select()).write.parquet(scratch_dir + "/copied")
+    return spark.read.parquet(scratch_dir + "/copied")
+
+
+def test_classification_shuffles_messages_twice_and_one_row_per_trade_twice(copied, spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _exchanges(classify_groups(message_groups(copied))) <= 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_groups_with_many_copies_are_repeated_like_others(copied):
+    def rows(groups):
+        return weighted_dispositions(classify_groups(groups, history=copied))
+
+    want = sorted(map(str, classify(copied).select(*MESSAGE_COLUMNS, "disposition").collect()))
+    for chunk in (1, 2, 3):
+        got = expand_groups(message_groups(copied), rows, chunk).select(*MESSAGE_COLUMNS, "disposition")
+        assert len(want) == 180 and sorted(map(str, got.collect())) == want

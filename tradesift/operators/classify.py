@@ -17,16 +17,19 @@ columns, each descending with NULL first.
 Scale design: a single trade can hold a large share of all messages, and exact
 re-deliveries can repeat one row many times.  So the plan never puts a trade
 into one window task.  Exact copies are first collapsed into ``(row, copies)``
-groups by an aggregate with map-side combining; the highest version per trade
-and the newest row per (trade, version) come from partial aggregates (``max``
-of a recency struct) joined back to the groups.  Queries that only count
-dispositions work on the weighted groups directly; queries that need one row
-per message expand the copies at the end, spreading very large copy counts
-over many tasks.
+groups by an aggregate with map-side combining.  Only the newest messages of a
+trade's highest version, and of those without a version, can be anything but
+lower or superseded; both are maxima of a recency struct, so one aggregate gives
+a single row per trade, which is joined back to the groups.  Queries that only
+count dispositions work on the weighted groups directly; queries that need one
+row per message expand the copies at the end, where they are; only very large
+copy counts go through an exchange that spreads them over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,38 +114,45 @@ def supported_codes(currency_codes: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def newest_per_trade(messages: DataFrame) -> DataFrame:
+    """Per trade_id: its highest version, that version's newest message, and the newest message without a version."""
+    numbered = F.when(F.col("version").isNotNull(), F.struct("version", recency_key().alias("newest")))
+    return messages.groupBy("trade_id").agg(
+        F.max(numbered).alias("_highest"), F.max(F.when(F.col("version").isNull(), recency_key())).alias("_unversioned")
+    )
+
+
 def classify_groups(
     groups: DataFrame,
     currencies: list[str] | None = None,
     currency_codes: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Classify distinct messages.
 
-    Adds ``max_version_for_trade``, ``is_newest`` and two dispositions:
-    ``first_disposition`` for the first copy of the row and
-    ``other_disposition`` for the remaining ``copies - 1`` copies.
+    Adds ``max_version_for_trade`` and two dispositions: ``first_disposition``
+    for the first copy of the row and ``other_disposition`` for the remaining
+    ``copies - 1`` copies.  If ``groups`` are only some of the messages,
+    ``history`` gives all those that they are compared with.
     """
     if currencies is None and currency_codes is None:
         currencies = DEFAULT_CURRENCIES
-    tops = groups.groupBy("trade_id", "version").agg(F.max(recency_key()).alias("_newest"))
-    tops = join_null_safe(tops, max_versions(groups), ["trade_id"])
-    g = join_null_safe(groups, tops, ["trade_id", "version"])
+    g = join_null_safe(groups, newest_per_trade(groups if history is None else history), ["trade_id"])
     supported_col = None
     if currency_codes is not None:
         codes = supported_codes(currency_codes)
         g = g.join(codes, F.col("currency") == F.col("_supported_code"), "left")
         supported_col = "_supported_code"
-    lower = F.col("version") < F.col("max_version_for_trade")
-    is_newest = recency_key() == F.col("_newest")
-    out = g.withColumn("is_newest", is_newest).withColumn(
-        "first_disposition",
-        F.when(lower, F.lit(LOWER_VERSION))
-        .when(~F.col("is_newest"), F.lit(SUPERSEDED))
+    lower = F.col("version") < F.col("_highest.version")
+    newest = F.when(F.col("version").isNull(), F.col("_unversioned")).otherwise(F.col("_highest.newest"))
+    out = g.withColumns({
+        "max_version_for_trade": F.col("_highest.version"),
+        "first_disposition": F.when(lower, F.lit(LOWER_VERSION))
+        .when(recency_key() != newest, F.lit(SUPERSEDED))
         .otherwise(rule_disposition(currencies, supported_col)),
-    ).withColumn(
-        "other_disposition", F.when(lower, F.lit(LOWER_VERSION)).otherwise(F.lit(SUPERSEDED))
-    )
-    drop = ["_newest"] + ([supported_col] if supported_col else [])
+        "other_disposition": F.when(lower, F.lit(LOWER_VERSION)).otherwise(F.lit(SUPERSEDED)),
+    })
+    drop = ["_highest", "_unversioned"] + ([supported_col] if supported_col else [])
     return out.drop(*drop)
 
 
@@ -180,15 +190,30 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy", chunk
     return spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_chunk")
 
 
+def expand_groups(groups: DataFrame, rows: Callable[[DataFrame], DataFrame], chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """``rows(groups)``, each row repeated as often as its column ``n`` says.
+
+    Rows are repeated in the task that holds them.  Only groups of more than
+    ``chunk`` copies are taken apart and spread over tasks first.
+    """
+    few = rows(groups.where(F.col("copies") <= chunk))
+    few = few.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
+    # One row at most for every ``chunk`` messages, so a join in ``rows`` need not shuffle its other side for them.
+    many = expand_copies(rows(F.broadcast(groups.where(F.col("copies") > chunk))), "n", chunk=chunk)
+    return few.unionByName(many).drop("n", "_copy")
+
+
 def classify(
     messages: DataFrame,
     currencies: list[str] | None = None,
     currency_codes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per input message (repeats included): the 14 columns plus ``disposition``."""
-    classified = classify_groups(message_groups(messages), currencies, currency_codes)
-    rows = expand_copies(weighted_dispositions(classified), "n")
-    return rows.select(*MESSAGE_COLUMNS, "disposition")
+
+    def dispositions(groups: DataFrame) -> DataFrame:
+        return weighted_dispositions(classify_groups(groups, currencies, currency_codes, history=messages))
+
+    return expand_groups(message_groups(messages), dispositions).select(*MESSAGE_COLUMNS, "disposition")
 
 
 def rank_within_version(messages: DataFrame, partitions: int | None = None) -> DataFrame:
