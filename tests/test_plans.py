@@ -14,6 +14,7 @@ from tradesift.operators.classify import (
     classify_groups,
     expand_groups,
     message_groups,
+    rank_within_version,
     weighted_dispositions,
 )
 from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
@@ -70,6 +71,7 @@ def test_classification_shuffles_messages_twice_and_one_row_per_trade_twice(copi
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert _exchanges(classify_groups(message_groups(copied))) <= 4
+        assert _exchanges(rank_within_version(copied, 5)) <= 7  # one of messages; the others of keys
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
@@ -82,3 +84,11 @@ def test_groups_with_many_copies_are_repeated_like_others(copied):
     for chunk in (1, 2, 3):
         got = expand_groups(message_groups(copied), rows, chunk).select(*MESSAGE_COLUMNS, "disposition")
         assert len(want) == 180 and sorted(map(str, got.collect())) == want
+
+
+def test_ranks_of_copies_run_on_across_partitions(copied):
+    ranks = rank_within_version(copied, 5).groupBy("trade_id", "version").agg(
+        F.sort_array(F.collect_list("rn_within_version")).alias("ranks"), F.collect_set("max_version_for_trade").alias("tops")
+    )
+    for r in ranks.collect():
+        assert r.ranks == list(range(1, len(r.ranks) + 1)) and r.tops == [2]

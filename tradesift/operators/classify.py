@@ -80,11 +80,6 @@ def message_groups(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def max_versions(messages: DataFrame) -> DataFrame:
-    """Highest non-NULL version per trade_id; NULL trade_ids form one trade."""
-    return messages.groupBy("trade_id").agg(F.max("version").alias("max_version_for_trade"))
-
-
 def _currency_rule(currencies: list[str] | None, supported_col: str | None) -> Column:
     cur = F.col("currency")
     if supported_col is not None:
@@ -219,40 +214,40 @@ def classify(
 def rank_within_version(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each message with its trade's highest version and its 1-based rank in (trade_id, version).
 
-    Ranks are computed on distinct rows without gathering a group into one
-    task: the rows are range-partitioned by (trade_id, version, recency), so a
-    large group is cut into ordered segments on several partitions.  The
-    partition assignment is written once, which fixes it.  A row's rank then
-    has two parts. The first is the copies in earlier segments of its group,
-    a running sum over at most one row per segment. The second is the copies
-    before it in its own segment, a window bounded by one partition. The
-    copies are expanded to consecutive ranks at the end.
+    Ranks are computed without gathering a trade or a version into one task: the
+    messages are range-partitioned by (trade_id, version, recency), and at random
+    among exact copies, so a large group is cut into ordered segments on several
+    partitions.  The partition assignment is written once, which fixes it.  A
+    message's rank is its place in its own segment, plus the messages of its
+    group in earlier segments.  Only a group or trade that crosses from one
+    segment to the next needs anything from other segments, so there are fewer
+    such rows than partitions, and they are broadcast.
     """
     from tradesift.session import materialize
 
     spark = messages.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = message_groups(messages).withColumn("_key", recency_key())
-    ranged = groups.repartitionByRange(
-        n, F.col("trade_id").asc_nulls_first(), F.col("version").asc_nulls_first(), F.col("_key").desc()
-    ).withColumn("_segment", F.spark_partition_id())
-    ranged = materialize(ranged.drop("_key"), "ranked_segments").withColumn("_key", recency_key())
-    segment_totals = ranged.groupBy("trade_id", "version", "_segment").agg(F.sum("copies").alias("_total"))
+    order = [F.col("trade_id").asc_nulls_first(), F.col("version").asc_nulls_first(), F.col("_key").desc(), F.rand(1)]
+    ranged = messages.select(*MESSAGE_COLUMNS).withColumn("_key", recency_key()).repartitionByRange(n, *order)
+    ranged = materialize(ranged.drop("_key").withColumn("_segment", F.spark_partition_id()), "ranked_segments")
+
+    totals = ranged.groupBy("trade_id", "version", "_segment").agg(F.count(F.lit(1)).alias("_total"))
     earlier = Window.partitionBy("trade_id", "version").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segment_totals.select(
-        "trade_id", "version", "_segment", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
-    )
-    before = Window.partitionBy("_segment", "trade_id", "version").orderBy(F.desc("_key")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = ranged.withColumn("_before", F.coalesce(F.sum("copies").over(before), F.lit(0))).drop("_key")
-    ranked = join_null_safe(within, offsets, ["trade_id", "version", "_segment"])
-    ranked = join_null_safe(ranked, max_versions(groups), ["trade_id"])
-    rows = expand_copies(ranked.withColumn("_start", F.col("_offset") + F.col("_before")), "copies")
-    return rows.select(
+    offsets = totals.withColumn("_offset", F.sum("_total").over(earlier)).where("_offset IS NOT NULL").drop("_total")
+    tops = ranged.groupBy("trade_id", "_segment").agg(F.max("version").alias("_top"))
+    trade = Window.partitionBy("trade_id")
+    crossing = tops.withColumns({"_highest": F.max("_top").over(trade), "_segments": F.count(F.lit(1)).over(trade)})
+    crossing = crossing.where("_segments > 1").select("trade_id", "_segment", "_highest")
+
+    own = Window.partitionBy("_segment", "trade_id")
+    place = F.row_number().over(Window.partitionBy("_segment", "trade_id", "version").orderBy(F.desc("_key")))
+    ranked = ranged.withColumn("_key", recency_key()).withColumns({"_place": place, "_own_top": F.max("version").over(own)})
+    ranked = join_null_safe(ranked.drop("_key"), F.broadcast(offsets), ["trade_id", "version", "_segment"], "left")
+    ranked = join_null_safe(ranked, F.broadcast(crossing), ["trade_id", "_segment"], "left")
+    return ranked.select(
         *MESSAGE_COLUMNS,
-        "max_version_for_trade",
-        (F.col("_start") + F.col("_copy")).cast("int").alias("rn_within_version"),
+        F.coalesce("_highest", "_own_top").alias("max_version_for_trade"),
+        (F.coalesce("_offset", F.lit(0)) + F.col("_place")).cast("int").alias("rn_within_version"),
     )
 
 
