@@ -19,6 +19,7 @@ from tradesift.llm import (
     byte_bpe,
     disclosure,
     exact_dedup,
+    jobs,
     line_rules,
     link_trust,
     mixing,
@@ -194,6 +195,19 @@ def test_encoding_matches_and_round_trips(docs, no_docs, texts):
     assert byte_bpe.encode(no_docs, ranks).count() == 0
 
 
+def test_texts_of_one_row_group_are_encoded_by_several_tasks(spark, tmp_path):
+    rows = [(i, f"text {i} " * 20) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    # Spark joins tasks with little to do; these few rows must not count as little.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = jobs.encode_and_decode(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(r.doc_id for r in found) == list(range(400))
+    assert len({r.task for r in found}) > 4
+
+
 def test_line_rules(spark, no_docs):
     rng = random.Random(1)
     good = "\n".join(_prose(rng, 12) for _ in range(12))

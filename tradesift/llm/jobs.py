@@ -22,7 +22,7 @@ from tradesift.llm import (
     toxic_segments,
     word_bpe,
 )
-from tradesift.llm.tokens import limit_batches
+from tradesift.llm.tokens import limit_batches, spread
 from tradesift.session import fresh_folder, materialize
 
 #: Hosts and paths that are decided without looking at links.
@@ -66,7 +66,7 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of each document, with digests of its token ids and of the text they decode to."""
     ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.encode(documents(spark, tables_dir).select("doc_id", "text"), ranks).drop("text")
+    encoded = byte_bpe.encode(spread(documents(spark, tables_dir).select("doc_id", "text")), ranks).drop("text")
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BLOCK = 250_000
 #: Rows of an Arrow batch.  Spark's default suits short rows; as many texts fill tens of megabytes in each of several copies.
@@ -41,6 +42,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(key, BATCH_ROWS)
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` dealt evenly to tasks.
+
+    One task reads a whole row group, and files may hold a million texts in each.
+    Work that takes long for every text should not be left to so few tasks.
+    """
+    return docs.withColumn("_place", F.rand(0)).repartition("_place").drop("_place")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
