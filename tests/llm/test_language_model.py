@@ -94,3 +94,14 @@ def test_seatings_follow_the_restaurant_process():
 
     ours = np.mean([bucket.seat(totals, rng)[0] for _ in range(4000)])
     assert ours == pytest.approx(np.mean([plain() for _ in range(4000)]), abs=0.1)
+
+
+def test_words_that_are_frequent_in_few_tasks_are_counted_in_all(spark):
+    """Made-up texts: "seldom" makes up 1/16,384 of all words only with the one time it occurs in the long text."""
+    filler = " ".join(f"w{i}" for i in range(10)) + " "
+    texts = [(filler * 2_000 + "seldom " * 6,), (filler * 8_192 + "seldom",)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2), "text string")
+    assert len(pitman_yor.context_words(docs)) == 11
+    # Words of a task without any frequent word count towards the total.
+    texts = [(" ".join(f"w{i}" for i in range(40_000)),), ("twice twice",)]
+    assert len(pitman_yor.context_words(spark.createDataFrame(spark.sparkContext.parallelize(texts, 2), "text string"))) == 0

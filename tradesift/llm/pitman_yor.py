@@ -111,8 +111,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
 def context_words(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the words with a restaurant of their own.
 
-    A task reports words down to a quarter of the least share in its own texts, which
-    bounds its rows; what a word has in tasks where it is rarer still is not counted.
+    A word that has the least share of all words also has it in the texts of some task.
+    So each task first names the words that have it there, which are few, and then the
+    words named by any task are counted in all texts.
     """
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +127,34 @@ def context_words(docs: DataFrame) -> np.ndarray:
                     n = len(held[0][0])
                     limit = max(HELD_BACK, 2 * n)
         own, times = _summed(*map(np.concatenate, zip(*held)))
-        some = times >= times.sum() * CONTEXT_SHARE / 4
-        for k, row in enumerate(_packed(own[some], times[some], 4)):
-            yield row.append_column("total", pa.array([0 if k else times.sum()], pa.int64()))
+        some = times >= times.sum() * CONTEXT_SHARE
+        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([b""]), pa.array([b""]), pa.array([times.sum()])], names=["bucket", "keys", "n", "total"])
+        for row in _packed(own[some], times[some], 4):
+            yield row.append_column("total", pa.array([0], pa.int64()))
 
     found = materialize(docs.select("text").mapInArrow(frequent, "bucket int, keys binary, n binary, total long"), "frequent-words")
     least = (found.agg(F.sum("total")).first()[0] or 0) * CONTEXT_SHARE
+    named = _words_from(found.select("bucket", "keys", "n"), 0)
 
-    def frequent_in_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(len(named), np.int64)
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                at, known = _find(named, words(block).hashes)
+                times += np.bincount(at[known], minlength=len(named))
+        yield from _packed(named, times, 4)
+
+    return _words_from(docs.select("text").mapInArrow(counted, "bucket int, keys binary, n binary"), least)
+
+
+def _words_from(counts: DataFrame, least: float) -> np.ndarray:
+    """Sorted hashes of the words that occur ``least`` times or more by all rows of ``counts`` together."""
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own, times in _gathered(batches):
             yield pa.RecordBatch.from_arrays([pa.array([own[times >= least].tobytes()])], names=["words"])
 
-    rows = found.select("bucket", "keys", "n").repartition("bucket").mapInArrow(frequent_in_all, "words binary").collect()
+    rows = counts.repartition("bucket").mapInArrow(enough, "words binary").collect()
     return np.sort(np.frombuffer(b"".join(r.words for r in rows), np.uint64))
 
 
