@@ -92,3 +92,24 @@ def test_ranks_of_copies_run_on_across_partitions(copied):
     )
     for r in ranks.collect():
         assert r.ranks == list(range(1, len(r.ranks) + 1)) and r.tops == [2]
+
+
+def test_weighted_classification_shuffles_whole_messages_once(copied, spark, monkeypatch):
+    from tradesift import session
+    from tradesift.operators.classify import classify_weighted
+
+    plans = []
+    write = session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df, purpose: plans.append(df) or write(df, purpose))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weighted = weighted_dispositions(classify_weighted(copied))
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = [plan[k + 1] for k, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert sum("counterparty" in line for line in below) == 1
+    want = weighted_dispositions(classify_groups(message_groups(copied)))
+    counts = lambda df: sorted(map(str, df.groupBy(*MESSAGE_COLUMNS, "disposition").agg(F.sum("n")).collect()))
+    assert counts(weighted) == counts(want)

@@ -16,14 +16,15 @@ columns, each descending with NULL first.
 
 Scale design: a single trade can hold a large share of all messages, and exact
 re-deliveries can repeat one row many times.  So the plan never puts a trade
-into one window task.  Exact copies are first collapsed into ``(row, copies)``
-groups by an aggregate with map-side combining.  Only the newest messages of a
-trade's highest version, and of those without a version, can be anything but
-lower or superseded; both are maxima of a recency struct, so one aggregate gives
-a single row per trade, which is joined back to the groups.  Queries that only
-count dispositions work on the weighted groups directly; queries that need one
-row per message expand the copies at the end, where they are; only very large
-copy counts go through an exchange that spreads them over many tasks.
+into one window task.  Only the newest message of a trade's highest version, and
+the newest one without a version, can be anything but lower or superseded.
+``classify_weighted`` finds their times from narrow rows, and one join compares each
+message with them; its result is written once.  Only messages that share the newest
+time with others are compared column by column: their exact copies are collapsed into
+``(row, copies)`` groups (``classify_groups``).  Queries that only count
+dispositions work on the weighted rows directly; queries that need one row per
+message expand the copies at the end, where they are; only very large copy counts go
+through an exchange that spreads them over many tasks.
 """
 
 from __future__ import annotations
@@ -62,6 +63,9 @@ RECENCY_ORDER = [
     "source_system",
 ]
 
+# Marks messages that share the newest time of their trade and version with others.
+_TIED = "TIED"
+
 # Largest number of copies one output task expands before the work is split.
 EXPAND_CHUNK = 1 << 20
 
@@ -151,6 +155,50 @@ def classify_groups(
     return out.drop(*drop)
 
 
+def newest_times(messages: DataFrame) -> DataFrame:
+    """Per trade_id: when the newest messages of its highest version, and of those without a version, came, and how many share that time."""
+    times = ["event_timestamp", "loaded_at"]  # the first columns of the recency order
+    counts = messages.groupBy("trade_id", "version", *times).agg(F.count(F.lit(1)).alias("n"))
+    newest = F.struct(_times(), "n")
+    return counts.groupBy("trade_id").agg(
+        F.max(F.when(F.col("version").isNotNull(), F.struct("version", newest.alias("newest")))).alias("_highest"),
+        F.max(F.when(F.col("version").isNull(), newest)).alias("_unversioned"),
+    )
+
+
+def _times() -> Column:
+    fields = [[F.col(c).isNull().alias(f"{c}_is_null"), F.col(c).alias(c)] for c in RECENCY_ORDER[:2]]
+    return F.struct(*fields[0], *fields[1]).alias("at")
+
+
+def classify_weighted(
+    messages: DataFrame, currencies: list[str] | None = None, currency_codes: DataFrame | None = None
+) -> DataFrame:
+    """All messages with ``copies`` and the two dispositions of ``classify_groups``; copies may also stand in rows of their own.
+
+    The messages are shuffled once and written once, so several queries can read the result.
+    """
+    from tradesift.session import materialize
+
+    compared = join_null_safe(messages.select(*MESSAGE_COLUMNS), newest_times(messages), ["trade_id"])
+    newest = F.when(F.col("version").isNull(), F.col("_unversioned")).otherwise(F.col("_highest.newest"))
+    place = (
+        F.when(F.col("version") < F.col("_highest.version"), F.lit(LOWER_VERSION))
+        .when(_times() != newest["at"], F.lit(SUPERSEDED))
+        .when(newest["n"] > 1, F.lit(_TIED))
+    )
+    placed = materialize(compared.select(*MESSAGE_COLUMNS, place.alias("_place")), "placed_messages")
+
+    alone, supported_col = placed.where(F.col("_place").isNull() | (F.col("_place") != _TIED)), None
+    if currency_codes is not None:
+        alone = alone.join(F.broadcast(supported_codes(currency_codes)), F.col("currency") == F.col("_supported_code"), "left")
+        supported_col = "_supported_code"
+    first = F.coalesce("_place", rule_disposition(currencies, supported_col)).alias("first_disposition")
+    alone = alone.select(*MESSAGE_COLUMNS, F.lit(1).cast("long").alias("copies"), first, F.lit(SUPERSEDED).alias("other_disposition"))
+    tied = classify_groups(message_groups(placed.where(F.col("_place") == _TIED)), currencies, currency_codes)
+    return alone.unionByName(tied.select(*alone.columns))
+
+
 def weighted_dispositions(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per (distinct message, disposition) with ``n`` = how many copies get it."""
     keep = keep if keep is not None else MESSAGE_COLUMNS
@@ -204,11 +252,8 @@ def classify(
     currency_codes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per input message (repeats included): the 14 columns plus ``disposition``."""
-
-    def dispositions(groups: DataFrame) -> DataFrame:
-        return weighted_dispositions(classify_groups(groups, currencies, currency_codes, history=messages))
-
-    return expand_groups(message_groups(messages), dispositions).select(*MESSAGE_COLUMNS, "disposition")
+    classified = classify_weighted(messages, currencies, currency_codes)
+    return expand_groups(classified, weighted_dispositions).select(*MESSAGE_COLUMNS, "disposition")
 
 
 def rank_within_version(messages: DataFrame, partitions: int | None = None) -> DataFrame:

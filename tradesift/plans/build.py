@@ -1,7 +1,7 @@
 """Build runs: classify all history once, append audit rows, publish the snapshot.
 
 A build reads the clock once (``now``) and stamps both outputs with it.  The
-classified groups are written once to the run's work folder and both outputs
+classified messages are written once to a work folder and both outputs
 are derived from that copy, so they come from one classification and neither
 is recomputed when the other is written.  The audit rows are written (and so
 fixed) before they are committed, so reading the log after the append cannot
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradesift.functions.staging import stage, uncastable_values
 from tradesift.operators import checks
-from tradesift.operators.classify import classify_groups, expand_copies, message_groups, weighted_dispositions
+from tradesift.operators.classify import classify_weighted, expand_copies, weighted_dispositions
 from tradesift.operators.marts import (
     expire,
     expiry_due,
@@ -33,7 +33,6 @@ MESSAGE_TABLE = "trade_messages"
 CURRENT_TABLE = "current_trades"
 AUDIT_TABLE = "rejection_log"
 ARCHIVE_TABLE = "rejection_archive"
-WORK_TABLE = "_work_classified"
 
 #: Schemas of the tables that a new store starts without.
 STORE_SCHEMAS = ingest.STORE_SCHEMAS | {MESSAGE_TABLE: MESSAGE_SCHEMA, CURRENT_TABLE: VALID_SCHEMA, AUDIT_TABLE: AUDIT_SCHEMA}
@@ -47,12 +46,6 @@ def audit_keys(store: TableStore) -> DataFrame:
     return live
 
 
-def classify_once(store: TableStore, messages: DataFrame, currencies=None, currency_codes=None) -> DataFrame:
-    """Classified distinct messages, written once to the work folder and read back."""
-    classified = classify_groups(message_groups(messages), currencies, currency_codes)
-    return store.read_batch(store.write_batch(WORK_TABLE, classified, kind="work"))
-
-
 def append_audit(store: TableStore, classified: DataFrame, now, null_safe: bool = False) -> PendingBatch:
     """Append this build's new rejections; returns the committed batch."""
     candidates = rejected_from_classified(classified, now)
@@ -78,7 +71,7 @@ def build_marts(store: TableStore, messages: DataFrame, now, as_of, currencies=N
     ``stg_trades`` and ``int_trade_classification`` for ad-hoc queries.
     """
     messages.createOrReplaceTempView("stg_trades")
-    classified = classify_once(store, messages, currencies)
+    classified = classify_weighted(messages, currencies)
     expand_copies(weighted_dispositions(classified), "n").drop("n", "_copy").createOrReplaceTempView("int_trade_classification")
     appended = append_audit(store, classified, now, null_safe=null_safe)
     current = publish_valid(store, classified, now, as_of)
