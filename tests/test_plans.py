@@ -113,3 +113,14 @@ def test_weighted_classification_shuffles_whole_messages_once(copied, spark, mon
     want = weighted_dispositions(classify_groups(message_groups(copied)))
     counts = lambda df: sorted(map(str, df.groupBy(*MESSAGE_COLUMNS, "disposition").agg(F.sum("n")).collect()))
     assert counts(weighted) == counts(want)
+
+
+def test_quantiles_do_not_gather_all_amounts_of_a_currency(copied, spark):
+    from tradesift.operators.profiling import notional_quantiles_by_currency
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _exchanges(notional_quantiles_by_currency(copied)) == 2  # partial results of the two aggregates
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

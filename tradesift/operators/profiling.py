@@ -154,7 +154,8 @@ def notional_quantiles_by_currency(messages: DataFrame) -> DataFrame:
     amounts = messages.where(F.col("notional") > 0).select("currency", "notional", F.col("notional").cast("double").alias("rounded"))
     q = F.percentile_approx("rounded", [0.5, 0.99], PERCENTILE_ACCURACY)
     quantiles = amounts.groupBy(F.col("currency").alias("group")).agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
-    own = amounts.join(quantiles, F.col("currency").eqNullSafe(F.col("group")) & F.array_contains("q", F.col("rounded")))
+    # One row per currency. Without the hint, all amounts of a currency would be sorted in one task.
+    own = amounts.join(F.broadcast(quantiles), F.col("currency").eqNullSafe(F.col("group")) & F.array_contains("q", F.col("rounded")))
     p50, p99 = (F.max(F.when(F.col("rounded") == F.col("q")[k], F.col("notional"))).cast("decimal(38,2)") for k in (0, 1))
     return own.groupBy("currency", "messages").agg(p50.alias("p50"), p99.alias("p99"))
 
