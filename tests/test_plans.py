@@ -124,3 +124,14 @@ def test_quantiles_do_not_gather_all_amounts_of_a_currency(copied, spark):
         assert _exchanges(notional_quantiles_by_currency(copied)) == 2  # partial results of the two aggregates
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_history_brings_messages_of_a_version_together_once(copied, spark):
+    from tradesift.operators.history import daily_builds, timeline
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _exchanges(timeline(copied, daily_builds(spark, "2026-01-01", "2026-01-03"))) <= 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

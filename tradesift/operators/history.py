@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesift.operators.classify import expand_copies, message_groups, recency_key, rule_disposition
+from tradesift.operators.classify import expand_groups, message_groups, recency_key, rule_disposition
 from tradesift.operators.joins import join_null_safe
 from tradesift.operators.marts import date_literal
 from tradesift.session import materialize
@@ -98,10 +98,11 @@ def _steps(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFram
     One row per (key, build) survives the first aggregate, so the array holds
     at most one entry per build.  The first entry whose value exceeds a bound
     is also the first build at which the running maximum exceeds it, so no
-    running maximum is needed.
+    running maximum is needed.  A key's only row has nothing above it and needs no steps.
     """
-    per = df.groupBy(*keys, "v").agg(F.max(value).alias("m"))
-    return per.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("v", "m"))).alias(name))
+    per = df.groupBy(*keys, "v").agg(F.max(value).alias("m"), F.count(F.lit(1)).alias("n"))
+    steps = F.array_sort(F.collect_list(F.struct("v", "m")))
+    return per.groupBy(*keys).agg(F.when(F.sum("n") > 1, steps).alias(name))
 
 
 def _first_step_above(steps: str, bound: Column) -> Column:
@@ -119,12 +120,14 @@ def timeline(messages: DataFrame, builds: DataFrame, currencies=None) -> DataFra
     seen_at = first_build_after(messages, builds)
     vis = groups.join(seen_at, "loaded_at").where(F.col("v").isNotNull())
     # Three branches read the visible messages: write them once.
-    vis = materialize(vis, "visible_messages").withColumn("_key", recency_key())
+    vis = materialize(vis, "visible_messages")
     lower_steps = _steps(vis.where(F.col("version").isNotNull()), ["trade_id"], F.col("version"), "_lsteps")
-    newer_steps = _steps(vis, ["trade_id", "version"], F.col("_key"), "_ssteps")
+    # Whole messages are compared, so they are brought together once for both aggregates of the steps.
+    together = vis.repartition("trade_id", "version")
+    newer_steps = _steps(together, ["trade_id", "version"], recency_key(), "_ssteps")
     steps = join_null_safe(newer_steps, lower_steps, ["trade_id"], "left")
     t = join_null_safe(vis, steps, ["trade_id", "version"], "left")
-    s_raw = _first_step_above("_ssteps", F.col("_key"))
+    s_raw = _first_step_above("_ssteps", recency_key())
     l_raw = _first_step_above("_lsteps", F.col("version"))
     return t.select(
         *MESSAGE_COLUMNS,
@@ -242,9 +245,8 @@ def replay_audit_runs(messages: DataFrame, first_day, last_day) -> DataFrame:
     keyed = F.col("trade_id").isNotNull() & F.col("version").isNotNull() & F.col("source_file_name").isNotNull()
 
     # Fully keyed: the first build that rejects any row of the key logs it.
-    k = t.where(keyed).withColumn("_f", first_rej)
-    d0 = k.groupBy("trade_id", "version", "source_file_name").agg(F.min("_f").alias("d0")).where(F.col("d0").isNotNull())
-    kk = k.join(d0, ["trade_id", "version", "source_file_name"])
+    first_log = t.where(keyed).withColumn("_f", first_rej).groupBy("trade_id", "version", "source_file_name").agg(F.min("_f").alias("d0"))
+    first_log = first_log.where(F.col("d0").isNotNull())
     in_own = rejected_rule & (F.col("v") <= F.col("d0")) & (F.col("d0") < F.coalesce(e, never))
     is_lower = F.col("l").isNotNull() & (F.col("d0") >= F.col("l"))
     d0 = F.col("d0")
@@ -253,20 +255,23 @@ def replay_audit_runs(messages: DataFrame, first_day, last_day) -> DataFrame:
         F.when(~in_own & is_lower, _part(F.lit(LOWER_VERSION), F.lit(1), d0, d0)),
         F.when(is_lower & (F.col("copies") > 1), _part(F.lit(LOWER_VERSION), F.col("copies") - 1, d0, d0)),
     )
-    keyed_rows = kk.select(*MESSAGE_COLUMNS, F.explode(parts).alias("p")).where(F.col("p").isNotNull())
 
     # A NULL key part never matches: every rejecting build logs the row again.
-    u = t.where(~keyed)
     last = n_builds - 1
     uparts = F.array(
         F.when(rejected_rule & own_phase_nonempty, _part(F.col("rule"), F.lit(1), F.col("v"), F.coalesce(e, last + 1) - 1)),
         F.when(F.col("l").isNotNull(), _part(F.lit(LOWER_VERSION), F.col("copies"), F.col("l"), last)),
     )
-    unkeyed_rows = u.select(*MESSAGE_COLUMNS, F.explode(uparts).alias("p")).where(F.col("p").isNotNull())
 
-    rows = keyed_rows.unionByName(unkeyed_rows)
-    spans = rows.withColumn("b", F.explode(F.sequence(F.col("p.b"), F.col("p.b_end")))).where(F.col("b") <= last)
-    expanded = expand_copies(spans.withColumn("_n", F.col("p.n")), "_n")
+    def logged(groups: DataFrame) -> DataFrame:
+        keyed_rows = groups.where(keyed).join(first_log, ["trade_id", "version", "source_file_name"])
+        rows = keyed_rows.select(*MESSAGE_COLUMNS, F.explode(parts).alias("p")).unionByName(
+            groups.where(~keyed).select(*MESSAGE_COLUMNS, F.explode(uparts).alias("p"))
+        )
+        spans = rows.where(F.col("p").isNotNull()).withColumn("b", F.explode(F.sequence(F.col("p.b"), F.col("p.b_end"))))
+        return spans.where(F.col("b") <= last).withColumn("n", F.col("p.n"))
+
+    expanded = expand_groups(t, logged)
     dated = expanded.join(builds.select(F.col("idx").alias("b"), "build_at"), "b")
     return dated.select(
         *_fact(),
