@@ -119,3 +119,18 @@ def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
     assert times == {f"T{i}": later if i == 7 else t for i in range(30)}
     new = {f for f in store.read(CURRENT_TABLE).inputFiles() if f not in files}
     assert len(new) == 1
+
+
+def test_a_merge_shuffles_the_earlier_states_once(spark, tmp_path, monkeypatch):
+    shuffles, write = {}, TableStore.write_batch
+
+    def noted(store, table, df, *args, **kwargs):
+        shuffles[table] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return write(store, table, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write_batch", noted)
+    store = TableStore(spark, str(tmp_path / "store"), schemas=stream_merge.SCHEMAS)
+    for i in range(2):
+        stream_merge.merge_batch(store, spark.createDataFrame(_messages(i, 40), MESSAGE_SCHEMA), i, "2024-04-01", buckets=4)
+    # What arrived is shuffled to be reduced to states, then once more with the earlier states.
+    assert shuffles == {stream_merge.STATE_TABLE: 2, CURRENT_TABLE: 0}

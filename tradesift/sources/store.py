@@ -121,13 +121,13 @@ class TableStore:
     def write_buckets(self, table: str, df: DataFrame, buckets: list[int]) -> PendingBatch:
         """Write the new content of ``buckets``, a folder each; buckets without rows in ``df`` become empty.
 
-        ``df`` has the column ``bucket``.  A table is either bucketed or made of snapshots
-        and appended batches, never both.
+        ``df`` has the column ``bucket``.  Its tasks write the rows as they hold them, so each
+        bucket's rows should be in few tasks (see ``by_bucket``).  A table is either bucketed or
+        made of snapshots and appended batches, never both.
         """
         if table in self.bases or any(e.kind != BUCKETS for e in self._entries(table)):
             raise ValueError(f"table {table} is not bucketed")
-        spread = df.repartition(max(1, len(buckets)), BUCKET_COLUMN)
-        written = self.write_batch(table, spread, BUCKETS, partition_by=[BUCKET_COLUMN])
+        written = self.write_batch(table, df, BUCKETS, partition_by=[BUCKET_COLUMN])
         return PendingBatch(table, BUCKETS, written.batch, tuple(buckets))
 
     def commit(self, *pending: PendingBatch, tag: str | None = None) -> str:
@@ -245,6 +245,11 @@ class TableStore:
         return bool(self._entries(table))
 
 
+def by_bucket(df: DataFrame, buckets: list[int]) -> DataFrame:
+    """``df`` with each bucket's rows in one task."""
+    return df.repartition(max(1, len(buckets)), BUCKET_COLUMN)
+
+
 def is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 

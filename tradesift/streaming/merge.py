@@ -23,7 +23,7 @@ from tradesift.operators.classify import RECENCY_ORDER, recency_key, rule_dispos
 from tradesift.operators.marts import lifecycle_status, ts_literal
 from tradesift.plans.build import CURRENT_TABLE
 from tradesift.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, VALID_COLUMNS, VALID_CURRENT, VALID_SCHEMA
-from tradesift.sources.store import BUCKET_COLUMN, TableStore
+from tradesift.sources.store import BUCKET_COLUMN, TableStore, by_bucket
 from tradesift.streaming import stream_id
 
 STATE_TABLE = "trade_state"
@@ -58,10 +58,14 @@ def trade_states(messages: DataFrame, now) -> DataFrame:
     )
 
 
-def merge_states(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The states of all trades in either; a trade in ``arrived`` takes its time of processing from there."""
+def merge_states(earlier: DataFrame, arrived: DataFrame, touched: list[int]) -> DataFrame:
+    """The states of all trades in either; a trade in ``arrived`` takes its time of processing from there.
+
+    Both have the column ``bucket``.  One shuffle brings each bucket together, which serves
+    the merge and the writing of its result.
+    """
     both = earlier.withColumn("_arrived", F.lit(False)).unionByName(arrived.withColumn("_arrived", F.lit(True)))
-    return both.groupBy("trade_id").agg(
+    return by_bucket(both, touched).groupBy(BUCKET_COLUMN, "trade_id").agg(
         F.max("highest").alias("highest"),
         F.max("unversioned").alias("unversioned"),
         F.max_by("processed_at", "_arrived").alias("processed_at"),
@@ -94,9 +98,10 @@ def merge_batch(
     touched = sorted(r[0] for r in batch.select(trade_bucket(buckets)).distinct().collect())
     if not touched:
         return
-    earlier = store.read_buckets(STATE_TABLE, touched).drop(BUCKET_COLUMN)
-    merged = merge_states(earlier, trade_states(batch.select(*MESSAGE_COLUMNS), now))
-    states = store.write_buckets(STATE_TABLE, merged.withColumn(BUCKET_COLUMN, trade_bucket(buckets)), touched)
+    arrived = trade_states(batch.select(*MESSAGE_COLUMNS), now).withColumn(BUCKET_COLUMN, trade_bucket(buckets))
+    merged = merge_states(store.read_buckets(STATE_TABLE, touched), arrived, touched)
+    states = store.write_buckets(STATE_TABLE, merged, touched)
+    # The states' files hold a bucket each, so what follows from them is written without another shuffle.
     valid = valid_from_states(store.read_batch(states), as_of).select(*VALID_COLUMNS, BUCKET_COLUMN)
     store.commit(states, store.write_buckets(CURRENT_TABLE, valid, touched), tag=tag)
 
