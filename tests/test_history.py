@@ -10,6 +10,8 @@ import pytest
 from tests.compare import normalise
 from tests.reading import COLUMNS, dispositions
 from tradesift import jobs
+from tradesift.operators import history
+from tradesift.schema import MESSAGE_SCHEMA
 
 
 def brute_force_replay(tables_dir: str, first: dt.date, last: dt.date) -> list[tuple]:
@@ -37,3 +39,22 @@ def test_replay_audit_runs_matches_build_loop(spark, data_root, folder):
     got = jobs.replay_audit_runs(spark, tables_dir).collect()
     expected = brute_force_replay(tables_dir, dt.date(2026, 7, 1), dt.date(2027, 1, 1))
     assert normalise(got) == normalise(expected)
+
+
+def test_replay_moves_only_messages_that_some_build_rejects(spark, monkeypatch):
+    """Made-up trades: every fourth one is amended, so its first version is rejected from then on."""
+    written, write = {}, history.materialize
+
+    def noted(df, purpose):
+        shuffles = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        written[purpose] = (shuffles, write(df, purpose))
+        return written[purpose][1]
+
+    monkeypatch.setattr(history, "materialize", noted)
+    values = {c: "NULL" for c in COLUMNS} | {"trade_id": "concat('T', id % 75)", "version": "1 + id div 75", "notional": "5", "currency": "'USD'"}
+    values |= {"source_file_name": "concat('f', id div 75)", "loaded_at": "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(cast(id div 75 AS int))"}
+    rows = spark.range(94).selectExpr(*[f"CAST({v} AS {MESSAGE_SCHEMA[c].dataType.simpleString()}) AS {c}" for c, v in values.items()])
+    logged = history.replay_audit_runs(rows, "2026-01-01", "2026-01-05").collect()
+    assert len(logged) == 19 and {str(r.rejected_at) for r in logged} == {"2026-01-02 07:00:00"}
+    assert written["visible_messages"][0] == 1  # to find exact copies, not to look up arrival times
+    assert written["timeline"][1].count() == 19

@@ -30,6 +30,7 @@ from tradesift.operators.marts import date_literal
 from tradesift.session import materialize
 from tradesift.schema import (
     AUDIT_COLUMNS,
+    AUDIT_KEY,
     LOWER_VERSION,
     MESSAGE_COLUMNS,
     REJECTION_PREFIX,
@@ -117,7 +118,8 @@ def timeline(messages: DataFrame, builds: DataFrame, currencies=None) -> DataFra
     build sees are dropped.
     """
     groups = message_groups(messages)
-    seen_at = first_build_after(messages, builds)
+    # One row per arrival time.  Once written its size is known, so a small one is joined without shuffling the messages.
+    seen_at = materialize(first_build_after(messages, builds), "arrival_times")
     vis = groups.join(seen_at, "loaded_at").where(F.col("v").isNotNull())
     # Three branches read the visible messages: write them once.
     vis = materialize(vis, "visible_messages")
@@ -236,17 +238,19 @@ def replay_audit_runs(messages: DataFrame, first_day, last_day) -> DataFrame:
     spark = messages.sparkSession
     builds = daily_builds(spark, first_day, last_day)
     n_builds = F.datediff(date_literal(last_day), date_literal(first_day)) + 1
-    t = materialize(timeline(messages, builds), "timeline")
     e = _end("s", "l")
     never = F.lit(1 << 30)
     rejected_rule = F.col("rule").startswith(REJECTION_PREFIX)
     own_phase_nonempty = F.col("v") < F.coalesce(e, never)
     first_rej = F.when(rejected_rule & own_phase_nonempty, F.col("v")).otherwise(F.col("l"))
+    # Messages that no build rejects are never logged.
+    t = materialize(timeline(messages, builds).withColumn("_f", first_rej).where("_f IS NOT NULL"), "timeline")
     keyed = F.col("trade_id").isNotNull() & F.col("version").isNotNull() & F.col("source_file_name").isNotNull()
 
     # Fully keyed: the first build that rejects any row of the key logs it.
-    first_log = t.where(keyed).withColumn("_f", first_rej).groupBy("trade_id", "version", "source_file_name").agg(F.min("_f").alias("d0"))
-    first_log = first_log.where(F.col("d0").isNotNull())
+    # Most keys have one message, whose own first rejection it is; only the others' are looked up.
+    first_log = t.where(keyed).groupBy(*AUDIT_KEY).agg(F.min("_f").alias("_d0"), F.count(F.lit(1)).alias("_n"))
+    first_log = materialize(first_log.where("_n > 1").drop("_n"), "first_logged")
     in_own = rejected_rule & (F.col("v") <= F.col("d0")) & (F.col("d0") < F.coalesce(e, never))
     is_lower = F.col("l").isNotNull() & (F.col("d0") >= F.col("l"))
     d0 = F.col("d0")
@@ -264,7 +268,7 @@ def replay_audit_runs(messages: DataFrame, first_day, last_day) -> DataFrame:
     )
 
     def logged(groups: DataFrame) -> DataFrame:
-        keyed_rows = groups.where(keyed).join(first_log, ["trade_id", "version", "source_file_name"])
+        keyed_rows = groups.where(keyed).join(first_log, AUDIT_KEY, "left").withColumn("d0", F.coalesce("_d0", "_f"))
         rows = keyed_rows.select(*MESSAGE_COLUMNS, F.explode(parts).alias("p")).unionByName(
             groups.where(~keyed).select(*MESSAGE_COLUMNS, F.explode(uparts).alias("p"))
         )
