@@ -99,6 +99,18 @@ def test_a_quarantined_file_is_reported_after_the_others_are_built(run):
     assert trades == {"T1"} and "trades_20261130T110000000001.jsonl" in str(error)
 
 
+def test_messages_are_compared_again_only_after_new_ones_arrived(run, monkeypatch):
+    compared = []
+    place = build.place_messages
+    monkeypatch.setattr(build, "place_messages", lambda messages: compared.append(messages) or place(messages))
+    first = {"trades_20261130T100000000001.jsonl": [_line("T1"), _line("T2")]}
+    assert run(first)[0] == run(first, "2026-12-02 07:00:00")[0] == {"T1", "T2"}
+    assert len(compared) == 1
+    trades, _, store = run(first | {"trades_20261130T110000000001.jsonl": [_line("T1", version=2, notional=-1.0)]})
+    assert trades == {"T2"} and len(compared) == 2
+    assert sorted(r.rejection_reason for r in store.read(build.AUDIT_TABLE).collect()) == ["REJECTED_INVALID_NOTIONAL", "REJECTED_LOWER_VERSION"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_five_mornings_end_with_one_build_over_everything(spark, data_root, folder):
     d = f"{data_root}/{folder}"

@@ -180,6 +180,14 @@ def classify_weighted(
     """
     from tradesift.session import materialize
 
+    return classify_placed(materialize(place_messages(messages), "placed_messages"), currencies, currency_codes)
+
+
+def place_messages(messages: DataFrame) -> DataFrame:
+    """Each message with ``_place``: lower, superseded, tied with others for the newest time, or NULL for a trade's newest.
+
+    This is the part of the classification that compares messages with each other.
+    """
     compared = join_null_safe(messages.select(*MESSAGE_COLUMNS), newest_times(messages), ["trade_id"])
     newest = F.when(F.col("version").isNull(), F.col("_unversioned")).otherwise(F.col("_highest.newest"))
     place = (
@@ -187,8 +195,13 @@ def classify_weighted(
         .when(_times() != newest["at"], F.lit(SUPERSEDED))
         .when(newest["n"] > 1, F.lit(_TIED))
     )
-    placed = materialize(compared.select(*MESSAGE_COLUMNS, place.alias("_place")), "placed_messages")
+    return compared.select(*MESSAGE_COLUMNS, place.alias("_place"))
+
 
+def classify_placed(
+    placed: DataFrame, currencies: list[str] | None = None, currency_codes: DataFrame | None = None
+) -> DataFrame:
+    """The result of ``classify_weighted`` from written messages of ``place_messages``."""
     alone, supported_col = placed.where(F.col("_place").isNull() | (F.col("_place") != _TIED)), None
     if currency_codes is not None:
         alone = alone.join(F.broadcast(supported_codes(currency_codes)), F.col("currency") == F.col("_supported_code"), "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradesift.functions.staging import stage, uncastable_values
 from tradesift.operators import checks
-from tradesift.operators.classify import classify_weighted, expand_copies, weighted_dispositions
+from tradesift.operators.classify import classify_placed, classify_weighted, expand_copies, place_messages, weighted_dispositions
 from tradesift.operators.marts import (
     expire,
     expiry_due,
@@ -33,6 +33,7 @@ MESSAGE_TABLE = "trade_messages"
 CURRENT_TABLE = "current_trades"
 AUDIT_TABLE = "rejection_log"
 ARCHIVE_TABLE = "rejection_archive"
+PLACED_TABLE = "placed_messages"
 
 #: Schemas of the tables that a new store starts without.
 STORE_SCHEMAS = ingest.STORE_SCHEMAS | {MESSAGE_TABLE: MESSAGE_SCHEMA, CURRENT_TABLE: VALID_SCHEMA, AUDIT_TABLE: AUDIT_SCHEMA}
@@ -57,6 +58,18 @@ def publish_valid(store: TableStore, classified: DataFrame, now, as_of) -> Pendi
     return store.publish(CURRENT_TABLE, valid_from_classified(classified, now, as_of).select(*VALID_COLUMNS))
 
 
+def stored_classification(store: TableStore) -> DataFrame:
+    """The classification of the store's message table, compared anew only after messages were added.
+
+    How messages compare depends on nothing but the messages, so the result is kept in the
+    store.  A build that finishes a stopped one, or that has no new messages, reads it there.
+    """
+    tag = f"{PLACED_TABLE} from {MESSAGE_TABLE} up to {store.last_commit(MESSAGE_TABLE)}"
+    if not store.has_tag(tag):
+        store.publish(PLACED_TABLE, place_messages(store.read(MESSAGE_TABLE)), tag=tag)
+    return classify_placed(store.read(PLACED_TABLE))
+
+
 @dataclass
 class BuildResult:
     current: DataFrame
@@ -64,14 +77,18 @@ class BuildResult:
     classified: DataFrame
 
 
-def build_marts(store: TableStore, messages: DataFrame, now, as_of, currencies=None, null_safe: bool = False) -> BuildResult:
+def build_marts(
+    store: TableStore, messages: DataFrame, now, as_of, currencies=None, null_safe: bool = False, classified: DataFrame | None = None
+) -> BuildResult:
     """One build: audit append, then snapshot publication, from one classification.
 
+    ``classified`` is the classification of ``messages``, if there is one already.
     Staging and classification are exposed as the temporary views
     ``stg_trades`` and ``int_trade_classification`` for ad-hoc queries.
     """
     messages.createOrReplaceTempView("stg_trades")
-    classified = classify_weighted(messages, currencies)
+    if classified is None:
+        classified = classify_weighted(messages, currencies)
     expand_copies(weighted_dispositions(classified), "n").drop("n", "_copy").createOrReplaceTempView("int_trade_classification")
     appended = append_audit(store, classified, now, null_safe=null_safe)
     current = publish_valid(store, classified, now, as_of)
@@ -174,7 +191,8 @@ def daily_run(store: TableStore, listing: DataFrame, lines: DataFrame, now, as_o
 
     The store's message table holds every message received so far (its base is the history
     from before the first run).  Each run adds what it loads and builds from the whole
-    table, so a run without new files publishes what the one before it did.  Staging follows
+    table, so a run without new files publishes what the one before it did, from the same
+    classification.  Staging follows
     the commit log: if a run stops after loading, the next one stages and builds its messages too.
 
     A quarantined file, or a value that does not convert, is reported by the run that meets
@@ -205,7 +223,7 @@ def _daily_steps(store: TableStore, loaded: ingest.LoadResult, now, as_of) -> li
     detail = "values do not convert in: " + ", ".join(sorted(bad)) if bad else ""
     steps.append(("stage", "FAIL" if bad else "PASS", sum(bad.values()), detail))
     messages = store.read(MESSAGE_TABLE)
-    result = build_marts(store, messages, now, as_of)
+    result = build_marts(store, messages, now, as_of, classified=stored_classification(store))
     steps.append(("build", "PASS", result.current.count(), f"{result.appended.count()} audit rows appended"))
     gate = gated_expiry(store, messages, result.classified, as_of)
     steps.append(("checks", "FAIL" if gate.failed else "PASS", len(gate.failed), ", ".join(gate.failed)))

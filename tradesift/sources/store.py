@@ -153,10 +153,10 @@ class TableStore:
         self.commit(p, tag=tag)
         return p
 
-    def publish(self, table: str, df: DataFrame) -> PendingBatch:
+    def publish(self, table: str, df: DataFrame, tag: str | None = None) -> PendingBatch:
         """Replace the table's content with ``df`` as one snapshot."""
         p = self.write_batch(table, df, SNAPSHOT)
-        self.commit(p)
+        self.commit(p, tag=tag)
         return p
 
     # -- reading --------------------------------------------------------------
@@ -241,6 +241,10 @@ class TableStore:
     def has_tag(self, tag: str) -> bool:
         return any(r.tag == tag for r in self._log())
 
+    def last_commit(self, table: str) -> int:
+        """Number of the last commit that changed ``table``; 0 while it has its starting content."""
+        return max((e.seq for e in self._entries(table)), default=0)
+
     def has_commits(self, table: str) -> bool:
         return bool(self._entries(table))
 
